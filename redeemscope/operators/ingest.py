@@ -171,4 +171,4 @@ def merge_properties(properties: DataFrame) -> DataFrame:
     latest = keyed.groupBy("hotel_id").agg(F.max("exported_at").alias("exported_at"))
     current = keyed.join(latest, on=["hotel_id", "exported_at"], how="left_semi")
     unkeyed = properties.where(F.col("hotel_id").isNull())
-    return current.unionByName(unkeyed).distinct()
+    return current.unionByName(unkeyed).distinct().select(*properties.columns)

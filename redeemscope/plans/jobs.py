@@ -10,10 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redeemscope.operators import ingest, outliers, valuation
+from redeemscope.functions import phone_key
+from redeemscope.operators import (
+    analysis,
+    changes,
+    identity,
+    ingest,
+    monitoring,
+    normalize,
+    outliers,
+    planning,
+    quality,
+    valuation,
+)
 from redeemscope.plans import pipeline as P
-from redeemscope.schemas import HOTEL_KEY, NIGHT_KEY, RATE_COLUMNS
-from redeemscope.sources import Tables, scan_offer_responses as _scan_offer_responses
+from redeemscope.schemas import NIGHT_KEY
+from redeemscope.session import ensure_checkpoint_dir, job_dir
+from redeemscope.sources import Tables, read_csv, write_csv
+from redeemscope.sources import scan_offer_responses as _scan_offer_responses
 from redeemscope.sources.kml import scan_placemarks as _scan_placemarks
 
 
@@ -57,8 +71,6 @@ def kept_nightly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iterative_outlier_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outlier removal repeated with fresh statistics until nothing drops."""
-    from redeemscope.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     return outliers.iterative_outlier_removal(P.cheapest_nightly_rate(Tables(spark, tables_dir)))
 
@@ -156,3 +168,234 @@ def flatten_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses that yield no offers, with reason and first service error."""
     return ingest.rejected_responses(Tables(spark, tables_dir).offer_responses)
+
+
+def offers_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels, offers and eligible offers of each successful response."""
+    return monitoring.offers_per_search(Tables(spark, tables_dir).offer_responses)
+
+
+def redelivered_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response ids landed more than once."""
+    return monitoring.redelivered_responses(Tables(spark, tables_dir).offer_responses)
+
+
+def late_responses(spark: SparkSession, tables_dir: str, lag_seconds: int = 86400) -> DataFrame:
+    """Responses that landed more than a day (by default) after they were fetched."""
+    return monitoring.late_responses(Tables(spark, tables_dir).offer_responses, lag_seconds)
+
+
+def response_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected responses counted by search code, reason and service status."""
+    return monitoring.response_error_summary(ingest.rejected_responses(Tables(spark, tables_dir).offer_responses))
+
+
+def missing_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search code and check-in pairs still lacking a successful response."""
+    t = Tables(spark, tables_dir)
+    return monitoring.missing_search_results(_scan_offer_responses(t.offer_responses), t.search_regions)
+
+
+def refetch_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest eligible rate per hotel in the first and latest fetch of a search."""
+    t = Tables(spark, tables_dir)
+    responses = t.offer_responses
+    return monitoring.refetch_price_changes(_scan_offer_responses(responses), responses, t.currency_rates)
+
+
+def build_rates(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode landed responses into the rates table and a rejects table.
+
+    Both tables are written as Parquet under ``output_dir`` (by default a
+    fresh folder under the shared checkpoint folder); the rates table is
+    returned as read back from storage.
+    """
+    out = output_dir or job_dir(spark, "build_rates")
+    responses = Tables(spark, tables_dir).offer_responses
+    ingest.rejected_responses(responses).write.mode("overwrite").parquet(f"{out}/rejects")
+    ingest.build_rates(responses).write.mode("overwrite").parquet(f"{out}/rates")
+    return spark.read.parquet(f"{out}/rates")
+
+
+def build_properties(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the KML catalogue into the typed properties table and store it."""
+    out = output_dir or job_dir(spark, "build_properties")
+    P.properties(Tables(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/properties")
+    return spark.read.parquet(f"{out}/properties")
+
+
+def merge_properties(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert catalogue exports, oldest first, into the stored properties table."""
+    from redeemscope.plans.stores import PropertyTable
+
+    t = Tables(spark, tables_dir)
+    table = PropertyTable(spark, table_dir or job_dir(spark, "properties_table"))
+    return table.merge_exports(t.kml_exports, t.award_chart, t.brand_chains)
+
+
+def plan_rate_searches(spark: SparkSession, tables_dir: str, seed: str = "0", output_dir: str | None = None) -> DataFrame:
+    """Write one run's search requests for the outside collector and return them."""
+    t = Tables(spark, tables_dir)
+    out = output_dir or job_dir(spark, "rate_search_plan")
+    planning.plan_rate_searches(t.search_regions, t.brand_chains, seed=seed).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def rates_csv_round_trip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the flat rate export as CSV with a header and read it back typed."""
+    out = output_dir or job_dir(spark, "rates_csv")
+    write_csv(Tables(spark, tables_dir).rate_quotes, out)
+    return read_csv(spark, out)
+
+
+def table_profile(spark: SparkSession, tables_dir: str, table: str = "rate_quotes") -> DataFrame:
+    """Column positions, types and non-null counts of one table."""
+    return quality.table_profile(Tables(spark, tables_dir).read(table))
+
+
+def validate_rate_quotes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine rate rows that cannot be valued, with the first failed check."""
+    t = Tables(spark, tables_dir)
+    out = output_dir or job_dir(spark, "rate_quarantine")
+    quality.validate_rate_quotes(t.rate_quotes, t.search_regions, t.currency_rates).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_placemarks(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Quarantine placemarks that cannot be linked or valued."""
+    t = Tables(spark, tables_dir)
+    out = output_dir or job_dir(spark, "placemark_quarantine")
+    fields = ingest.project_property_fields(_scan_placemarks(t.kml_exports))
+    quality.validate_placemarks(fields, t.award_chart, t.brand_chains).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def upsert_latest_searches(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge responses into the stored table of each search's latest eligible offers."""
+    from redeemscope.plans.stores import LatestSearchTable
+
+    table = LatestSearchTable(spark, table_dir or job_dir(spark, "latest_searches"))
+    return table.merge(Tables(spark, tables_dir).offer_responses)
+
+
+# ---------------------------------------------------------------------------
+# Analysis
+# ---------------------------------------------------------------------------
+def value_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redemption value per search region over all valued rows."""
+    return analysis.value_by_region(P.valued_hotels(Tables(spark, tables_dir)))
+
+
+def value_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redemption value per catalogue brand over all valued rows."""
+    return analysis.value_by_brand(P.valued_hotels(Tables(spark, tables_dir)))
+
+
+def value_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redemption value and cash rate per award category."""
+    return analysis.value_by_category(P.valued_hotels(Tables(spark, tables_dir)))
+
+
+def value_by_award_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cents per point of each valued row at each award tier."""
+    return analysis.value_by_award_tier(P.valued_hotels(Tables(spark, tables_dir)))
+
+
+def confidence_mix_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows per region and confidence label."""
+    return analysis.confidence_mix_by_region(P.redemption_report(Tables(spark, tables_dir)))
+
+
+def value_percentile_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent rank of each report row's value within its region."""
+    return analysis.value_percentile_in_region(P.redemption_report(Tables(spark, tables_dir)))
+
+
+def best_nights_per_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three best-value nights of each property in each region."""
+    return analysis.best_nights_per_hotel(nightly_value(spark, tables_dir))
+
+
+def best_hotel_per_region_night(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-value properties per region and night, ties kept."""
+    return analysis.best_hotel_per_region_night(nightly_value(spark, tables_dir))
+
+
+def monthly_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly level of each hotel key's kept nightly rates."""
+    return analysis.monthly_rate_trend(P.kept_nightly_rates(Tables(spark, tables_dir)))
+
+
+def coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels, hotel-nights and dates per region and month, before outlier removal."""
+    return analysis.coverage_by_month(P.cheapest_nightly_rate(Tables(spark, tables_dir)))
+
+
+def flexible_rate_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest flexible rate against the cheapest other rate per night."""
+    t = Tables(spark, tables_dir)
+    rows = t.rate_quotes.where(F.col("country").isin(*ingest.ELIGIBLE_RATE_COUNTRIES))
+    return analysis.flexible_rate_premium(normalize.normalize_rates(rows, t.search_regions, t.currency_rates))
+
+
+def rate_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each rate label among each search code's distinct offers."""
+    return analysis.rate_type_mix(Tables(spark, tables_dir).rate_quotes)
+
+
+def currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible offers by country and currency, with conversion coverage."""
+    t = Tables(spark, tables_dir)
+    return analysis.currency_mix(P.normalized_rates(t), t.currency_rates)
+
+
+def approx_distinct_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct hotels per search code in the flat export."""
+    rows = Tables(spark, tables_dir).rate_quotes.select(
+        "search_code", "chain_code", phone_key("phone_number").alias("phone_key")
+    )
+    return analysis.approx_distinct_hotels(rows)
+
+
+def multi_region_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel keys whose kept rates come from more than one region."""
+    return analysis.multi_region_hotels(P.kept_nightly_rates(Tables(spark, tables_dir)))
+
+
+def unmatched_rate_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotel keys with rates but no catalogue property."""
+    t = Tables(spark, tables_dir)
+    return analysis.unmatched_rate_hotels(
+        P.hotel_rate_summary(t), P.normalized_properties(t), P.normalized_rates(t, distinct=False)
+    )
+
+
+def properties_without_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current US and Canadian properties with no nightly rate found."""
+    t = Tables(spark, tables_dir)
+    return analysis.properties_without_rates(P.normalized_properties(t), P.cheapest_nightly_rate(t))
+
+
+def catalogue_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current properties sharing a chain code and phone key with another."""
+    return analysis.catalogue_key_collisions(P.normalized_properties(Tables(spark, tables_dir)))
+
+
+def property_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change log of the catalogue across exports."""
+    return changes.property_changes(P.properties(Tables(spark, tables_dir)))
+
+
+def geo_link_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlinked rate hotels paired with same-chain properties within 500 m."""
+    t = Tables(spark, tables_dir)
+    return identity.geo_link_candidates(
+        P.normalized_rates(t, distinct=False), P.normalized_properties(t), P.current_properties(t)
+    )
+
+
+def hotel_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate hotel keys and properties grouped into transitive identities."""
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, tables_dir)
+    return identity.hotel_identity_clusters(P.normalized_rates(t, distinct=False), P.normalized_properties(t))
