@@ -45,11 +45,23 @@ def normalized_rates(
     return out.select(*RATE_COLUMNS, "search_city", "adj_total", "city_key", "phone_key")
 
 
+# Derived keys and the column each is computed from: a derived key is null
+# exactly when its source is null.
+DERIVED_KEY_SOURCES = {"city_key": "city", "phone_key": "phone_number"}
+
+
 def drop_null_keys(df: DataFrame, keys=NIGHT_KEY) -> DataFrame:
-    """Rows whose grouping keys are all present (rows with a null key never group)."""
+    """Rows whose grouping keys are all present (rows with a null key never group).
+
+    A derived key is tested through its source column when that column is
+    present, so the optimizer does not copy the key's expression into the
+    filter and evaluate it twice.
+    """
     cond = None
     for k in keys:
-        c = F.col(k).isNotNull()
+        src = DERIVED_KEY_SOURCES.get(k)
+        column = src if src is not None and src in df.columns else k
+        c = F.col(column).isNotNull()
         cond = c if cond is None else cond & c
     return df.where(cond)
 

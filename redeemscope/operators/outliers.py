@@ -31,7 +31,8 @@ def cheapest_nightly_rate(normalized: DataFrame) -> DataFrame:
     before the shuffle.
     """
     return (
-        drop_null_keys(normalized.select(*NIGHT_KEY, "adj_total"))
+        drop_null_keys(normalized)
+        .select(*NIGHT_KEY, "adj_total")
         .groupBy(*NIGHT_KEY)
         .agg(F.min("adj_total").alias("min_total"))
     )

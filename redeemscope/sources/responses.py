@@ -27,7 +27,7 @@ def decode_body(body: Column) -> Column:
     )
 
 
-def response_status(body: Column, parsed: Column) -> Column:
+def response_status(no_body: Column, parsed: Column) -> Column:
     """'null', 'errors', 'data' or 'corrupt' for one landed body.
 
     'errors' needs a complete JSON object with an errors member; 'data' one
@@ -36,7 +36,7 @@ def response_status(body: Column, parsed: Column) -> Column:
     """
     broken = parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
     return (
-        F.when(body.isNull(), F.lit(STATUS_NULL))
+        F.when(no_body, F.lit(STATUS_NULL))
         .when(broken, F.lit(STATUS_CORRUPT))
         .when(parsed["errors"].isNotNull(), F.lit(STATUS_ERRORS))
         .when(parsed["data"].isNotNull(), F.lit(STATUS_DATA))
@@ -47,15 +47,19 @@ def response_status(body: Column, parsed: Column) -> Column:
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Landed responses with ``parsed`` (the decoded body) and ``status``.
 
-    The body column is dropped after decoding, so later shuffles move only the
-    decoded fields that are used.
+    The parsed struct is produced by a one-row generator, so filters on the
+    status stay above it and each body is parsed exactly once (a plain
+    projection would let the optimizer copy the parse into every filter). The
+    body column is dropped, so later shuffles move only decoded fields.
     """
-    parsed = decode_body(F.col("body"))
-    return (
-        responses.withColumn("parsed", parsed)
-        .withColumn("status", response_status(F.col("body"), F.col("parsed")))
-        .drop("body")
+    keep = [c for c in responses.columns if c != "body"]
+    once = responses.select(
+        *keep,
+        F.col("body").isNull().alias("_no_body"),
+        F.inline(F.array(F.struct(decode_body(F.col("body")).alias("parsed")))),
     )
+    status = response_status(F.col("_no_body"), F.col("parsed"))
+    return once.withColumn("status", status).drop("_no_body")
 
 
 def scan_offer_responses(responses: DataFrame) -> DataFrame:

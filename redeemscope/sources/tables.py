@@ -30,12 +30,28 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS)
     return df
 
 
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer input splits
+    than cores (a small file or one large row group), so CPU-heavy decoding
+    runs in parallel. Large inputs already have many splits and are returned
+    unchanged, so no shuffle is added at scale."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class Tables:
     """The collection of input tables found in one folder.
 
-    Large tables (rate quotes, landed responses, KML exports) are plain lazy
-    scans. The five lookups are read once and wrapped in a size-checked
-    broadcast hint.
+    All tables are lazy scans. The five lookups are small, but they are not
+    hinted: the planner broadcasts a join side only when its estimated size
+    (from the Parquet file sizes) is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffled
+    join, so the size check costs no extra job. Use :func:`bounded_broadcast`
+    where a side's size is only known at run time.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -46,35 +62,35 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
     # Large inputs -----------------------------------------------------------
-    @property
+    @cached_property
     def rate_quotes(self) -> DataFrame:
-        return self.read("rate_quotes").select(*schemas.RATE_COLUMNS)
+        return spread_partitions(self.read("rate_quotes").select(*schemas.RATE_COLUMNS))
 
-    @property
+    @cached_property
     def offer_responses(self) -> DataFrame:
-        return self.read("offer_responses")
+        return spread_partitions(self.read("offer_responses"))
 
-    @property
+    @cached_property
     def kml_exports(self) -> DataFrame:
-        return self.read("kml_exports")
+        return spread_partitions(self.read("kml_exports"))
 
     # Lookups ----------------------------------------------------------------
     @cached_property
     def award_chart(self) -> DataFrame:
-        return bounded_broadcast(self.read("award_chart"))
+        return self.read("award_chart")
 
     @cached_property
     def brand_chains(self) -> DataFrame:
-        return bounded_broadcast(self.read("brand_chains"))
+        return self.read("brand_chains")
 
     @cached_property
     def search_regions(self) -> DataFrame:
-        return bounded_broadcast(self.read("search_regions"))
+        return self.read("search_regions")
 
     @cached_property
     def currency_rates(self) -> DataFrame:
-        return bounded_broadcast(self.read("currency_rates"))
+        return self.read("currency_rates")
 
     @cached_property
     def excluded_hotels(self) -> DataFrame:
-        return bounded_broadcast(self.read("excluded_hotels"))
+        return self.read("excluded_hotels")
