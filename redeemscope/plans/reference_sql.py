@@ -128,3 +128,391 @@ KEPT_NIGHTLY_RATES_SQL = f"WITH {RATES_CTES} SELECT * FROM kept"
 DATE_COVERAGE_SQL = f"WITH {RATES_CTES} SELECT * FROM coverage"
 AVERAGE_NIGHTLY_RATE_SQL = f"WITH {RATES_CTES} SELECT * FROM averages"
 HOTEL_RATE_SUMMARY_SQL = f"WITH {RATES_CTES} SELECT * FROM summary"
+
+
+def _xml_text(expr: str) -> str:
+    """Text of an XML element body: CDATA unwrapped, or entities decoded."""
+    decoded = expr
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        decoded = f"replace({decoded}, '{ent}', '{ch}')"
+    return (
+        f"(CASE WHEN regexp_matches({expr}, '(?s)^<!\\[CDATA\\[.*\\]\\]>$') "
+        f"THEN regexp_extract({expr}, '(?s)^<!\\[CDATA\\[(.*)\\]\\]>$', 1) ELSE {decoded} END)"
+    )
+
+
+_DATA_VALUE = (
+    "lambda d: CASE WHEN regexp_matches(d, '(?s)<value>(.*?)</value>') "
+    "THEN nullif(" + _xml_text("regexp_extract(d, '(?s)<value>(.*?)</value>', 1)") + ", '') END"
+)
+
+_PROPERTY_FIELDS = [
+    ("brand", 0), ("hotel_id", 1), ("lon", 2), ("lat", 3), ("category", 4), ("website_url", 6),
+    ("localization", 9), ("property_type", 10), ("address", 11), ("city", 12), ("postal_code", 13),
+    ("country", 14), ("phone_number", 15), ("rating", 16), ("reviews", 17), ("state", 18),
+    ("description", 20),
+]
+
+
+def _field(column: str, pos: int) -> str:
+    v = f"list_extract(data_values, {pos + 1})"
+    if column in ("lon", "lat"):
+        v = f"TRY_CAST({v} AS DOUBLE)"
+    elif column == "category":
+        n = f"TRY_CAST(trim({v}) AS DECIMAL(38,10))"
+        v = f"(CASE WHEN abs({n}) < 2147483648 THEN CAST(trunc({n}) AS INTEGER) END)"
+    return f"{v} AS {column}"
+
+
+_PROPERTY_COLS = (
+    "name, brand, hotel_id, lon, lat, category, website_url, localization, property_type, address, "
+    "city, postal_code, country, phone_number, rating, reviews, state, description, "
+    "off_peak_points, standard_points, peak_points, chain_code, exported_at"
+)
+
+# Common table expressions of the catalogue side, from KML text to the
+# current properties with their phone key.
+PROPERTIES_CTES = f"""
+placemark_fragments AS (
+  SELECT doc_id, exported_at,
+         unnest(regexp_extract_all(kml, '(?s)<Placemark(?:\\s[^>]*)?>.*?</Placemark>')) AS frag
+  FROM kml_exports
+),
+placemarks AS (
+  SELECT doc_id, exported_at,
+         CASE WHEN regexp_matches(frag, '(?s)<name>.*?</name>')
+              THEN {_xml_text("regexp_extract(frag, '(?s)<name>(.*?)</name>', 1)")} END AS name,
+         list_transform(regexp_extract_all(frag, '(?s)<Data\\b[^>]*?(?:/>|>.*?</Data>)'), {_DATA_VALUE}) AS data_values
+  FROM placemark_fragments
+),
+fields AS (
+  SELECT name, {", ".join(_field(c, p) for c, p in _PROPERTY_FIELDS)}, doc_id, exported_at
+  FROM placemarks
+),
+properties AS (
+  SELECT f.name, f.brand, f.hotel_id, f.lon, f.lat, f.category, f.website_url, f.localization,
+         f.property_type, f.address, f.city, f.postal_code, f.country, f.phone_number, f.rating,
+         f.reviews, f.state, f.description, a.off_peak_points, a.standard_points, a.peak_points,
+         b.chain_code, f.exported_at
+  FROM fields f
+  LEFT JOIN award_chart a ON f.category = a.category
+  LEFT JOIN brand_chains b ON f.brand = b.brand
+  WHERE f.country IN ('USA', 'Canada')
+),
+current_properties AS (
+  SELECT DISTINCT {_PROPERTY_COLS} FROM properties p
+  WHERE p.hotel_id IS NULL
+     OR p.exported_at = (SELECT max(q.exported_at) FROM properties q WHERE q.hotel_id = p.hotel_id)
+),
+nprops AS (
+  SELECT *, {PHONE_KEY_SQL.replace('{p}', 'phone_number')} AS phone_key
+  FROM current_properties WHERE phone_number IS NOT NULL
+)"""
+
+VALUATION_CTES = f"""
+linked AS (
+  SELECT s.search_city, s.city_key, s.chain_code, s.phone_key, s.num_dates, s.avg_min_rate,
+         p.name, p.brand, p.hotel_id, p.category, p.standard_points, p.off_peak_points,
+         p.peak_points, p.city AS property_city
+  FROM summary s LEFT JOIN nprops p ON s.chain_code = p.chain_code AND s.phone_key = p.phone_key
+),
+valued AS (
+  SELECT * FROM (
+    SELECT *, {_cents_per_point('avg_min_rate', 'standard_points')} AS value,
+           CASE WHEN num_dates BETWEEN 20 AND 25 THEN 'High'
+                WHEN num_dates BETWEEN 8 AND 19 THEN 'Medium' ELSE 'Low' END AS confidence
+    FROM linked) WHERE value IS NOT NULL
+),
+report AS (
+  SELECT name AS "Hotel", search_city AS "Region", property_city AS "City/Town", brand AS "Brand",
+         category AS "Category", standard_points AS "Standard Points", value AS "Average Value (cpp)",
+         confidence AS "Confidence"
+  FROM valued WHERE name IS NULL OR name NOT IN (SELECT name FROM excluded_hotels)
+),
+nightly AS (
+  SELECT k.search_city, k.city_key, k.chain_code, k.phone_key, k.check_in_date, p.hotel_id, k.min_total,
+         {_cents_per_point('k.min_total', 'p.standard_points')} AS night_value
+  FROM kept k JOIN nprops p ON k.chain_code = p.chain_code AND k.phone_key = p.phone_key
+  WHERE k.min_total IS NOT NULL AND p.standard_points > 0
+)"""
+
+_ALL = f"WITH {RATES_CTES},{PROPERTIES_CTES},{VALUATION_CTES}"
+
+SCAN_PLACEMARKS_SQL = f"WITH {PROPERTIES_CTES} SELECT doc_id, exported_at, name, data_values FROM placemarks"
+PROJECT_PROPERTY_FIELDS_SQL = f"WITH {PROPERTIES_CTES} SELECT * EXCLUDE (exported_at) FROM fields"
+BUILD_PROPERTIES_SQL = f"WITH {PROPERTIES_CTES} SELECT * FROM properties"
+MERGE_PROPERTIES_SQL = f"WITH {PROPERTIES_CTES} SELECT * FROM current_properties"
+NORMALIZED_PROPERTIES_SQL = f"WITH {PROPERTIES_CTES} SELECT * FROM nprops"
+LINKED_RATES_SQL = f"{_ALL} SELECT * FROM linked"
+VALUED_HOTELS_SQL = f"{_ALL} SELECT * FROM valued"
+OVERALL_VALUE_SQL = f"{_ALL} SELECT avg(value) AS overall_value, count(*) AS valued_rows FROM valued"
+AUDIT_DUPLICATE_LINKS_SQL = f"""{_ALL}
+SELECT name, chain_code, phone_key, search_city, city_key, hotel_id FROM (
+  SELECT *, count(*) OVER (PARTITION BY chain_code, phone_key) AS n FROM linked) WHERE n > 1"""
+REDEMPTION_REPORT_SQL = f"{_ALL} SELECT * FROM report"
+NIGHTLY_VALUE_SQL = f"{_ALL} SELECT * FROM nightly"
+
+VALUE_BY_REGION_SQL = f"""{_ALL}
+SELECT search_city, count(*) AS hotels, avg(value) AS mean_value, min(value) AS min_value,
+       max(value) AS max_value, count(*) FILTER (WHERE confidence = 'High') AS high_confidence
+FROM valued GROUP BY search_city"""
+VALUE_BY_BRAND_SQL = f"""{_ALL}
+SELECT brand, count(*) AS hotels, avg(value) AS mean_value, quantile_cont(value, 0.5) AS median_value
+FROM valued GROUP BY brand"""
+VALUE_BY_CATEGORY_SQL = f"""{_ALL}
+SELECT category, standard_points, count(*) AS hotels, avg(value) AS mean_value,
+       avg(CAST(avg_min_rate AS DOUBLE)) AS mean_rate
+FROM valued GROUP BY category, standard_points"""
+VALUE_BY_AWARD_TIER_SQL = f"""{_ALL}
+SELECT name, hotel_id, search_city, chain_code, phone_key, avg_min_rate,
+       {_cents_per_point('avg_min_rate', 'off_peak_points')} AS value_off_peak,
+       {_cents_per_point('avg_min_rate', 'standard_points')} AS value_standard,
+       {_cents_per_point('avg_min_rate', 'peak_points')} AS value_peak
+FROM valued"""
+CONFIDENCE_MIX_BY_REGION_SQL = f"""{_ALL}
+SELECT "Region", "Confidence", count(*) AS report_rows FROM report GROUP BY ALL"""
+VALUE_PERCENTILE_IN_REGION_SQL = f"""{_ALL}
+SELECT "Region", "Hotel", "Average Value (cpp)" AS value,
+       CASE WHEN count(*) OVER w = 1 THEN 0.0
+            ELSE (rank() OVER (PARTITION BY "Region" ORDER BY "Average Value (cpp)") - 1)
+                 / (count(*) OVER w - 1) END AS pct
+FROM report WINDOW w AS (PARTITION BY "Region")"""
+BEST_NIGHTS_PER_HOTEL_SQL = f"""{_ALL}
+SELECT hotel_id, search_city, city_key, CAST(night_rank AS INTEGER) AS night_rank, check_in_date, night_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY hotel_id, search_city, city_key
+        ORDER BY night_value DESC, check_in_date, chain_code, phone_key) AS night_rank
+  FROM (SELECT DISTINCT hotel_id, search_city, city_key, check_in_date, chain_code, phone_key, night_value
+        FROM nightly WHERE hotel_id IS NOT NULL))
+WHERE night_rank <= 3"""
+BEST_HOTEL_PER_REGION_NIGHT_SQL = f"""{_ALL}
+SELECT DISTINCT search_city, check_in_date, hotel_id, chain_code, phone_key, night_value FROM (
+  SELECT *, max(night_value) OVER (PARTITION BY search_city, check_in_date) AS best FROM nightly)
+WHERE night_value = best"""
+MONTHLY_RATE_TREND_SQL = f"""WITH {RATES_CTES}
+SELECT chain_code, phone_key, CAST(date_trunc('month', check_in_date) AS DATE) AS check_in_month,
+       count(*) AS nights, {_mean_cents('sum(min_total)', 'count(min_total)')} AS avg_rate,
+       min(min_total) AS min_rate, max(min_total) AS max_rate
+FROM kept WHERE min_total IS NOT NULL GROUP BY ALL"""
+COVERAGE_BY_MONTH_SQL = f"""WITH {RATES_CTES}
+SELECT search_city, CAST(date_trunc('month', check_in_date) AS DATE) AS check_in_month,
+       count(DISTINCT (chain_code, phone_key)) AS hotels,
+       count(DISTINCT (chain_code, phone_key, check_in_date)) AS hotel_nights,
+       count(DISTINCT check_in_date) AS dates
+FROM minima GROUP BY ALL"""
+FLEXIBLE_RATE_PREMIUM_SQL = f"""WITH
+anytype AS (
+  SELECT DISTINCT {_RATE_COLS} FROM rate_quotes WHERE country IN ('US', 'CA')
+),
+norm AS (
+  SELECT e.*, r.search_city,
+         CAST(e.total * COALESCE(c.usd_per_unit, 1) AS DECIMAL(18,4)) AS adj_total,
+         {CITY_KEY_SQL.replace('{c}', 'e.city')} AS city_key,
+         {PHONE_KEY_SQL.replace('{p}', 'e.phone_number')} AS phone_key
+  FROM anytype e
+  LEFT JOIN search_regions r ON e.search_code = r.search_code
+  LEFT JOIN currency_rates c ON e.currency = c.currency
+),
+agg AS (
+  SELECT search_city, city_key, chain_code, phone_key, check_in_date,
+         min(adj_total) FILTER (WHERE rate_type = 'Flexible Rate') AS flex_min,
+         min(adj_total) FILTER (WHERE rate_type IS NOT NULL AND rate_type <> 'Flexible Rate') AS other_min
+  FROM norm
+  WHERE search_city IS NOT NULL AND city_key IS NOT NULL AND chain_code IS NOT NULL
+    AND phone_key IS NOT NULL AND check_in_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, CAST(flex_min AS DOUBLE) / CAST(other_min AS DOUBLE) - 1 AS premium
+FROM agg WHERE flex_min IS NOT NULL AND other_min IS NOT NULL AND other_min > 0"""
+RATE_TYPE_MIX_SQL = f"""WITH d AS (SELECT DISTINCT {_RATE_COLS} FROM rate_quotes),
+c AS (SELECT search_code, rate_type, count(*) AS offers FROM d GROUP BY ALL)
+SELECT *, offers / sum(offers) OVER (PARTITION BY search_code) AS share FROM c"""
+CURRENCY_MIX_SQL = f"""WITH {RATES_CTES}
+SELECT n.country, n.currency, count(*) AS offers,
+       bool_or(c.currency IS NOT NULL) AS converted,
+       CAST(sum(n.adj_total) AS DECIMAL(38,4)) AS total_usd
+FROM normalized n LEFT JOIN currency_rates c ON n.currency = c.currency GROUP BY ALL"""
+MULTI_REGION_HOTELS_SQL = f"""WITH {RATES_CTES}
+SELECT chain_code, phone_key, count(DISTINCT search_city) AS regions,
+       list_sort(list_distinct(list(search_city))) AS region_list
+FROM kept GROUP BY ALL HAVING count(DISTINCT search_city) > 1"""
+UNMATCHED_RATE_HOTELS_SQL = f"""{_ALL},
+unmatched AS (
+  SELECT * FROM summary s WHERE NOT EXISTS (
+    SELECT 1 FROM nprops p WHERE p.chain_code = s.chain_code AND p.phone_key = s.phone_key)
+),
+nm AS (
+  SELECT chain_code, phone_key, min(name) AS name FROM normalized WHERE name IS NOT NULL GROUP BY ALL
+)
+SELECT u.chain_code, u.phone_key, count(DISTINCT u.search_city) AS regions, sum(u.num_dates) AS nights,
+       any_value(nm.name) AS name
+FROM unmatched u LEFT JOIN nm ON u.chain_code = nm.chain_code AND u.phone_key = nm.phone_key
+GROUP BY u.chain_code, u.phone_key"""
+PROPERTIES_WITHOUT_RATES_SQL = f"""{_ALL}
+SELECT hotel_id, name, brand, chain_code, city, country, category, phone_key FROM nprops p
+WHERE NOT EXISTS (SELECT 1 FROM minima m WHERE m.chain_code = p.chain_code AND m.phone_key = p.phone_key)"""
+CATALOGUE_KEY_COLLISIONS_SQL = f"""WITH {PROPERTIES_CTES},
+ph AS (
+  SELECT chain_code, phone_key, hotel_id, min(name) AS name FROM nprops
+  WHERE chain_code IS NOT NULL AND hotel_id IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY chain_code, phone_key) AS properties FROM ph)
+WHERE properties > 1"""
+TABLE_PROFILE_SQL = """
+SELECT column_name, CAST(ordinal AS INTEGER) AS ordinal, data_type, non_null, row_count FROM (
+  SELECT unnest([
+    {'column_name': 'search_code', 'ordinal': 1, 'data_type': 'string', 'non_null': count(search_code)},
+    {'column_name': 'name', 'ordinal': 2, 'data_type': 'string', 'non_null': count(name)},
+    {'column_name': 'chain_code', 'ordinal': 3, 'data_type': 'string', 'non_null': count(chain_code)},
+    {'column_name': 'lon', 'ordinal': 4, 'data_type': 'double', 'non_null': count(lon)},
+    {'column_name': 'lat', 'ordinal': 5, 'data_type': 'double', 'non_null': count(lat)},
+    {'column_name': 'street_num', 'ordinal': 6, 'data_type': 'string', 'non_null': count(street_num)},
+    {'column_name': 'street', 'ordinal': 7, 'data_type': 'string', 'non_null': count(street)},
+    {'column_name': 'zip_code', 'ordinal': 8, 'data_type': 'string', 'non_null': count(zip_code)},
+    {'column_name': 'city', 'ordinal': 9, 'data_type': 'string', 'non_null': count(city)},
+    {'column_name': 'country', 'ordinal': 10, 'data_type': 'string', 'non_null': count(country)},
+    {'column_name': 'state', 'ordinal': 11, 'data_type': 'string', 'non_null': count(state)},
+    {'column_name': 'phone_number', 'ordinal': 12, 'data_type': 'string', 'non_null': count(phone_number)},
+    {'column_name': 'check_in_date', 'ordinal': 13, 'data_type': 'date', 'non_null': count(check_in_date)},
+    {'column_name': 'rate_type', 'ordinal': 14, 'data_type': 'string', 'non_null': count(rate_type)},
+    {'column_name': 'room', 'ordinal': 15, 'data_type': 'string', 'non_null': count(room)},
+    {'column_name': 'beds', 'ordinal': 16, 'data_type': 'int', 'non_null': count(beds)},
+    {'column_name': 'bed_type', 'ordinal': 17, 'data_type': 'string', 'non_null': count(bed_type)},
+    {'column_name': 'currency', 'ordinal': 18, 'data_type': 'string', 'non_null': count(currency)},
+    {'column_name': 'base', 'ordinal': 19, 'data_type': 'decimal(12,2)', 'non_null': count(base)},
+    {'column_name': 'total', 'ordinal': 20, 'data_type': 'decimal(12,2)', 'non_null': count(total)}
+  ], recursive := true), count(*) AS row_count
+  FROM rate_quotes
+)"""
+VALIDATE_RATE_QUOTES_SQL = f"""
+SELECT * FROM (
+  SELECT q.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM search_regions r WHERE r.search_code = q.search_code) THEN 'unknown_search_code'
+    WHEN q.city IS NULL OR regexp_matches(q.city, '^{_WS[:-1]}*$') THEN 'missing_city'
+    WHEN q.chain_code IS NULL THEN 'missing_chain'
+    WHEN q.phone_number IS NULL OR NOT regexp_matches(q.phone_number, '[0-9]') THEN 'missing_phone'
+    WHEN q.check_in_date IS NULL THEN 'missing_date'
+    WHEN q.total IS NULL THEN 'missing_total'
+    WHEN q.currency IS NULL OR NOT EXISTS (SELECT 1 FROM currency_rates c WHERE c.currency = q.currency)
+      THEN 'unknown_currency'
+  END AS reason FROM rate_quotes q
+) WHERE reason IS NOT NULL"""
+VALIDATE_PLACEMARKS_SQL = f"""WITH {PROPERTIES_CTES}
+SELECT doc_id, hotel_id, name, reason FROM (
+  SELECT f.*, CASE
+    WHEN hotel_id IS NULL THEN 'missing_hotel_id'
+    WHEN category IS NULL THEN 'bad_category'
+    WHEN NOT EXISTS (SELECT 1 FROM award_chart a WHERE a.category = f.category) THEN 'no_award_points'
+    WHEN brand IS NULL OR NOT EXISTS (SELECT 1 FROM brand_chains b WHERE b.brand = f.brand) THEN 'unknown_brand'
+    WHEN phone_number IS NULL OR NOT regexp_matches(phone_number, '[0-9]') THEN 'missing_phone'
+    WHEN lon IS NULL OR lat IS NULL OR isnan(lon) OR isnan(lat) OR lon < -180 OR lon > 180
+      OR lat < -90 OR lat > 90 THEN 'bad_coordinates'
+  END AS reason FROM fields f
+) WHERE reason IS NOT NULL"""
+
+# Common table expressions of the response side.
+RESPONSES_CTES = """
+scanned_all AS (
+  SELECT *, CASE
+      WHEN body IS NULL THEN 'null'
+      WHEN NOT json_valid(body) OR json_type(body::JSON) <> 'OBJECT' THEN 'corrupt'
+      WHEN json_exists(body, '$.errors') THEN 'errors'
+      WHEN json_type(body::JSON, '$.data') = 'ARRAY' THEN 'data'
+      ELSE 'corrupt' END AS status
+  FROM offer_responses
+),
+scanned AS (
+  SELECT DISTINCT ON (response_id) * FROM scanned_all
+),
+hotels AS (
+  SELECT response_id, search_code, unnest(from_json(json_extract(body, '$.data'), '["JSON"]')) AS h
+  FROM scanned_all WHERE status = 'data'
+),
+offers AS (
+  SELECT response_id, search_code, h, unnest(from_json(json_extract(h, '$.offers'), '["JSON"]')) AS o
+  FROM hotels
+),
+flat AS (
+  SELECT search_code,
+         json_extract_string(h, '$.hotel.name') AS name,
+         json_extract_string(h, '$.hotel.chainCode') AS chain_code,
+         TRY_CAST(json_extract_string(h, '$.hotel.longitude') AS DOUBLE) AS lon,
+         TRY_CAST(json_extract_string(h, '$.hotel.latitude') AS DOUBLE) AS lat,
+         nullif(regexp_extract(json_extract_string(h, '$.hotel.address.lines[0]'), '^\\s*(\\S+)', 1), '') AS street_num,
+         json_extract_string(h, '$.hotel.address.lines[0]') AS street,
+         json_extract_string(h, '$.hotel.address.zip') AS zip_code,
+         json_extract_string(h, '$.hotel.address.city') AS city,
+         json_extract_string(h, '$.hotel.address.country') AS country,
+         json_extract_string(h, '$.hotel.address.state') AS state,
+         json_extract_string(h, '$.hotel.contact.phone') AS phone_number,
+         TRY_CAST(json_extract_string(o, '$.checkInDate') AS DATE) AS check_in_date,
+         split_part(split_part(json_extract_string(o, '$.room.description.text'), ',', 1), chr(10), 1) AS rate_type,
+         json_extract_string(o, '$.room.typeEstimated.category') AS room,
+         TRY_CAST(json_extract_string(o, '$.room.typeEstimated.beds') AS INTEGER) AS beds,
+         json_extract_string(o, '$.room.typeEstimated.bedType') AS bed_type,
+         json_extract_string(o, '$.price.currency') AS currency,
+         TRY_CAST(json_extract_string(o, '$.price.base') AS DECIMAL(12,2)) AS base,
+         TRY_CAST(json_extract_string(o, '$.price.total') AS DECIMAL(12,2)) AS total,
+         response_id
+  FROM offers
+),
+built_rates AS (
+  SELECT DISTINCT * EXCLUDE (response_id) FROM flat
+  WHERE rate_type = 'Flexible Rate' AND country IN ('US', 'CA')
+),
+rejected AS (
+  SELECT response_id, search_code, check_in, http_status, status AS reason,
+         CASE WHEN status = 'errors' THEN json_extract_string(body, '$.errors[0].status') END AS error_status,
+         CASE WHEN status = 'errors' THEN json_extract_string(body, '$.errors[0].title') END AS error_title
+  FROM scanned WHERE status <> 'data'
+)"""
+
+SCAN_OFFER_RESPONSES_SQL = f"""WITH {RESPONSES_CTES}
+SELECT response_id, search_code, check_in, fetched_at, landed_at, status,
+       CASE WHEN status = 'data' THEN CAST(json_array_length(body, '$.data') AS INTEGER) END AS hotel_count,
+       CASE WHEN status = 'data' THEN CAST(coalesce(list_sum(list_transform(
+            from_json(json_extract(body, '$.data'), '["JSON"]'),
+            lambda h: coalesce(json_array_length(h, '$.offers'), 0))), 0) AS INTEGER) END AS offer_count
+FROM scanned"""
+FLATTEN_OFFERS_SQL = f"WITH {RESPONSES_CTES} SELECT * FROM flat"
+BUILD_RATES_SQL = f"WITH {RESPONSES_CTES} SELECT * FROM built_rates"
+REJECTED_RESPONSES_SQL = f"WITH {RESPONSES_CTES} SELECT * FROM rejected"
+RESPONSE_ERROR_SUMMARY_SQL = f"""WITH {RESPONSES_CTES}
+SELECT search_code, reason, error_status, count(*) AS responses,
+       min(check_in) AS first_check_in, max(check_in) AS last_check_in
+FROM rejected GROUP BY ALL"""
+REDELIVERED_RESPONSES_SQL = """
+SELECT response_id, any_value(search_code) AS search_code, any_value(check_in) AS check_in, count(*) AS copies
+FROM offer_responses GROUP BY response_id HAVING count(*) > 1"""
+LATE_RESPONSES_SQL = """
+SELECT DISTINCT response_id, search_code, check_in, fetched_at, landed_at,
+       CAST(floor(epoch_us(landed_at - fetched_at) / 1000000) AS BIGINT) AS lag_seconds
+FROM offer_responses WHERE landed_at - fetched_at > INTERVAL 1 DAY"""
+OFFERS_PER_SEARCH_SQL = f"""WITH {RESPONSES_CTES},
+elig AS (
+  SELECT response_id, count(*) AS eligible FROM (
+    SELECT f.* FROM flat f) WHERE rate_type = 'Flexible Rate' AND country IN ('US', 'CA')
+  GROUP BY response_id
+),
+copies AS (SELECT response_id, count(*) AS n FROM offer_responses GROUP BY response_id)
+SELECT s.response_id, s.search_code, s.check_in, s.fetched_at,
+       CAST(json_array_length(s.body, '$.data') AS INTEGER) AS hotels,
+       CAST(coalesce(list_sum(list_transform(from_json(json_extract(s.body, '$.data'), '["JSON"]'),
+            lambda h: coalesce(json_array_length(h, '$.offers'), 0))), 0) AS INTEGER) AS offers,
+       CAST(coalesce(e.eligible, 0) / c.n AS BIGINT) AS eligible
+FROM scanned s JOIN copies c ON s.response_id = c.response_id
+LEFT JOIN elig e ON s.response_id = e.response_id
+WHERE s.status = 'data'"""
+MISSING_SEARCH_RESULTS_SQL = f"""WITH {RESPONSES_CTES},
+grid AS (
+  SELECT r.search_code, d.check_in FROM search_regions r,
+       (SELECT DISTINCT check_in FROM offer_responses) d
+),
+att AS (
+  SELECT search_code, check_in, count(DISTINCT response_id) AS attempts,
+         bool_or(status = 'data') AS has_data,
+         arg_max(status, (fetched_at, response_id)) AS last_status
+  FROM scanned GROUP BY ALL
+)
+SELECT g.search_code, g.check_in, coalesce(a.attempts, 0) AS attempts, a.last_status
+FROM grid g LEFT JOIN att a ON g.search_code = a.search_code AND g.check_in = a.check_in
+WHERE NOT coalesce(a.has_data, false)"""

@@ -21,6 +21,46 @@ CASES = [
     ("date_coverage", R.DATE_COVERAGE_SQL),
     ("average_nightly_rate", R.AVERAGE_NIGHTLY_RATE_SQL),
     ("hotel_rate_summary", R.HOTEL_RATE_SUMMARY_SQL),
+    ("scan_placemarks", R.SCAN_PLACEMARKS_SQL),
+    ("project_property_fields", R.PROJECT_PROPERTY_FIELDS_SQL),
+    ("build_properties", R.BUILD_PROPERTIES_SQL),
+    ("merge_properties", R.MERGE_PROPERTIES_SQL),
+    ("normalized_properties", R.NORMALIZED_PROPERTIES_SQL),
+    ("linked_rates", R.LINKED_RATES_SQL),
+    ("valued_hotels", R.VALUED_HOTELS_SQL),
+    ("overall_value", R.OVERALL_VALUE_SQL),
+    ("audit_duplicate_links", R.AUDIT_DUPLICATE_LINKS_SQL),
+    ("redemption_report", R.REDEMPTION_REPORT_SQL),
+    ("nightly_value", R.NIGHTLY_VALUE_SQL),
+    ("value_by_region", R.VALUE_BY_REGION_SQL),
+    ("value_by_brand", R.VALUE_BY_BRAND_SQL),
+    ("value_by_category", R.VALUE_BY_CATEGORY_SQL),
+    ("value_by_award_tier", R.VALUE_BY_AWARD_TIER_SQL),
+    ("confidence_mix_by_region", R.CONFIDENCE_MIX_BY_REGION_SQL),
+    ("value_percentile_in_region", R.VALUE_PERCENTILE_IN_REGION_SQL),
+    ("best_nights_per_hotel", R.BEST_NIGHTS_PER_HOTEL_SQL),
+    ("best_hotel_per_region_night", R.BEST_HOTEL_PER_REGION_NIGHT_SQL),
+    ("monthly_rate_trend", R.MONTHLY_RATE_TREND_SQL),
+    ("coverage_by_month", R.COVERAGE_BY_MONTH_SQL),
+    ("flexible_rate_premium", R.FLEXIBLE_RATE_PREMIUM_SQL),
+    ("rate_type_mix", R.RATE_TYPE_MIX_SQL),
+    ("currency_mix", R.CURRENCY_MIX_SQL),
+    ("multi_region_hotels", R.MULTI_REGION_HOTELS_SQL),
+    ("unmatched_rate_hotels", R.UNMATCHED_RATE_HOTELS_SQL),
+    ("properties_without_rates", R.PROPERTIES_WITHOUT_RATES_SQL),
+    ("catalogue_key_collisions", R.CATALOGUE_KEY_COLLISIONS_SQL),
+    ("table_profile", R.TABLE_PROFILE_SQL),
+    ("validate_rate_quotes", R.VALIDATE_RATE_QUOTES_SQL),
+    ("validate_placemarks", R.VALIDATE_PLACEMARKS_SQL),
+    ("scan_offer_responses", R.SCAN_OFFER_RESPONSES_SQL),
+    ("flatten_offers", R.FLATTEN_OFFERS_SQL),
+    ("build_rates", R.BUILD_RATES_SQL),
+    ("rejected_responses", R.REJECTED_RESPONSES_SQL),
+    ("response_error_summary", R.RESPONSE_ERROR_SUMMARY_SQL),
+    ("redelivered_responses", R.REDELIVERED_RESPONSES_SQL),
+    ("late_responses", R.LATE_RESPONSES_SQL),
+    ("offers_per_search", R.OFFERS_PER_SEARCH_SQL),
+    ("missing_search_results", R.MISSING_SEARCH_RESULTS_SQL),
 ]
 
 
