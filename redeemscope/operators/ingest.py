@@ -20,24 +20,29 @@ ELIGIBLE_PROPERTY_COUNTRIES = ("USA", "Canada")
 # ---------------------------------------------------------------------------
 # Rates from landed responses
 # ---------------------------------------------------------------------------
-def flatten_offers(responses: DataFrame) -> DataFrame:
+def flatten_offers(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per offer of every hotel of every 'data' response.
 
     Nothing is removed: redelivered responses repeat their offers and every
     rate type and country stays. Output: the 20 rate columns plus
-    ``response_id``. ``responses`` may be a batch or a streaming frame.
+    ``response_id`` and any ``carry`` columns of the response row.
+    ``responses`` may be a batch or a streaming frame.
     """
     decoded = decode_responses(responses).where(F.col("status") == STATUS_DATA)
     hotels = decoded.select(
-        "response_id", "search_code", F.explode(F.col("parsed.data")).alias("h")
+        "response_id", "search_code", *carry, F.explode(F.col("parsed.data")).alias("h")
     )
     offers = hotels.select(
-        "response_id", "search_code", F.col("h.hotel").alias("hotel"), F.explode(F.col("h.offers")).alias("offer")
+        "response_id",
+        "search_code",
+        *carry,
+        F.col("h.hotel").alias("hotel"),
+        F.explode(F.col("h.offers")).alias("offer"),
     )
-    return project_offer_fields(offers)
+    return project_offer_fields(offers, carry)
 
 
-def project_offer_fields(offers: DataFrame) -> DataFrame:
+def project_offer_fields(offers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Hotel, address, phone, date, room and price fields of each offer, typed.
 
     Fields are read by name and a missing field gives null. The check-in
@@ -68,6 +73,7 @@ def project_offer_fields(offers: DataFrame) -> DataFrame:
         o["price"]["base"].try_cast("decimal(12,2)").alias("base"),
         o["price"]["total"].try_cast("decimal(12,2)").alias("total"),
         F.col("response_id"),
+        *carry,
     )
 
 

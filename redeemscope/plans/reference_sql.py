@@ -516,3 +516,142 @@ att AS (
 SELECT g.search_code, g.check_in, coalesce(a.attempts, 0) AS attempts, a.last_status
 FROM grid g LEFT JOIN att a ON g.search_code = a.search_code AND g.check_in = a.check_in
 WHERE NOT coalesce(a.has_data, false)"""
+
+_ATTEMPT = "(fetched_at, response_id)"
+
+REFETCH_PRICE_CHANGES_SQL = f"""WITH {RESPONSES_CTES},
+pairs AS (
+  SELECT search_code, check_in, arg_min(response_id, {_ATTEMPT}) AS first_response_id,
+         arg_max(response_id, {_ATTEMPT}) AS last_response_id
+  FROM scanned WHERE status = 'data' GROUP BY ALL HAVING count(DISTINCT response_id) >= 2
+),
+mins AS (
+  SELECT response_id, chain_code, phone_key, min(adj_total) AS m FROM (
+    SELECT f.response_id, f.chain_code, {PHONE_KEY_SQL.replace('{p}', 'f.phone_number')} AS phone_key,
+           CAST(f.total * COALESCE(c.usd_per_unit, 1) AS DECIMAL(18,4)) AS adj_total
+    FROM flat f LEFT JOIN currency_rates c ON f.currency = c.currency
+    WHERE f.rate_type = 'Flexible Rate' AND f.country IN ('US', 'CA'))
+  WHERE chain_code IS NOT NULL AND phone_key IS NOT NULL GROUP BY ALL
+),
+firsts AS (SELECT p.*, m.chain_code, m.phone_key, m.m FROM pairs p JOIN mins m ON m.response_id = p.first_response_id),
+lasts AS (SELECT p.*, m.chain_code, m.phone_key, m.m FROM pairs p JOIN mins m ON m.response_id = p.last_response_id)
+SELECT coalesce(a.search_code, b.search_code) AS search_code, coalesce(a.check_in, b.check_in) AS check_in,
+       coalesce(a.chain_code, b.chain_code) AS chain_code, coalesce(a.phone_key, b.phone_key) AS phone_key,
+       coalesce(a.first_response_id, b.first_response_id) AS first_response_id,
+       coalesce(a.last_response_id, b.last_response_id) AS last_response_id,
+       a.m AS first_min, b.m AS last_min, CAST(b.m - a.m AS DECIMAL(18,4)) AS change
+FROM firsts a FULL OUTER JOIN lasts b
+  ON a.search_code = b.search_code AND a.check_in = b.check_in
+ AND a.chain_code = b.chain_code AND a.phone_key = b.phone_key"""
+
+UPSERT_LATEST_SEARCHES_SQL = f"""WITH {RESPONSES_CTES},
+latest AS (
+  SELECT search_code, check_in, arg_max(response_id, {_ATTEMPT}) AS response_id,
+         arg_max(fetched_at, {_ATTEMPT}) AS fetched_at
+  FROM scanned WHERE status = 'data' GROUP BY ALL
+)
+SELECT DISTINCT f.* EXCLUDE (response_id), l.response_id, l.fetched_at
+FROM flat f JOIN latest l ON f.response_id = l.response_id
+WHERE f.rate_type = 'Flexible Rate' AND f.country IN ('US', 'CA')"""
+
+PLAN_RATE_SEARCHES_SQL = """
+SELECT CAST(d.draw AS INTEGER) AS draw,
+       CAST(DATE '2021-05-01' + CAST(CAST('0x' || left(md5('0:' || d.draw), 8) AS BIGINT) % 245 AS INTEGER) AS DATE) AS check_in,
+       c.search_code, 50 AS radius,
+       (SELECT list_sort(list_distinct(list(chain_code))) FROM brand_chains) AS chains,
+       false AS best_rate_only, 'LIGHT' AS search_view
+FROM (SELECT DISTINCT search_code FROM search_regions) c, range(25) d(draw)"""
+
+RATES_CSV_ROUND_TRIP_SQL = f"SELECT {_RATE_COLS} FROM rate_quotes"
+
+_CHANGE_COLS = [c.strip() for c in _PROPERTY_COLS.split(",") if c.strip() not in ("exported_at", "hotel_id")]
+
+PROPERTY_CHANGES_SQL = f"""WITH {PROPERTIES_CTES},
+listings AS (
+  SELECT hotel_id, exported_at,
+         {", ".join(f"list_sort(list_distinct(list({{'v': {c}}}))) AS {c}" for c in _CHANGE_COLS)}
+  FROM properties WHERE hotel_id IS NOT NULL GROUP BY hotel_id, exported_at
+),
+prev AS (
+  SELECT *, lag(exported_at) OVER w AS previous_exported_at,
+         {", ".join(f"lag({c}) OVER w AS p_{c}" for c in _CHANGE_COLS)}
+  FROM listings WINDOW w AS (PARTITION BY hotel_id ORDER BY exported_at)
+),
+out AS (
+  SELECT hotel_id, exported_at, previous_exported_at,
+         CASE WHEN previous_exported_at IS NULL THEN 'added' ELSE 'changed' END AS change,
+         CASE WHEN previous_exported_at IS NULL THEN CAST([] AS VARCHAR[]) ELSE list_filter([
+           {", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in sorted(_CHANGE_COLS))}
+         ], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM prev
+)
+SELECT * FROM out WHERE change = 'added' OR len(changed_columns) > 0"""
+
+GEO_LINK_CANDIDATES_SQL = f"""{_ALL},
+rate_h AS (
+  SELECT DISTINCT chain_code, phone_key, name, lon, lat FROM normalized n
+  WHERE chain_code IS NOT NULL AND phone_key IS NOT NULL AND name IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM nprops p WHERE p.chain_code = n.chain_code AND p.phone_key = n.phone_key)
+),
+props AS (
+  SELECT DISTINCT hotel_id, name, chain_code, lon, lat FROM current_properties
+  WHERE hotel_id IS NOT NULL AND chain_code IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+),
+pairs AS (
+  SELECT r.chain_code, r.phone_key AS rate_phone_key, r.name AS rate_name, r.lon AS rate_lon, r.lat AS rate_lat,
+         p.hotel_id, p.name AS property_name,
+         2 * 6371008.8 * asin(least(1, sqrt(
+           pow(sin(radians(p.lat - r.lat) / 2), 2)
+           + cos(radians(r.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - r.lon) / 2), 2)))) AS distance_m
+  FROM rate_h r JOIN props p ON r.chain_code = p.chain_code
+)
+SELECT * FROM pairs WHERE distance_m <= 500"""
+
+HOTEL_IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE {RATES_CTES},{PROPERTIES_CTES},
+rate_nodes AS (
+  SELECT DISTINCT 'R|' || chain_code || '|' || phone_key AS node_id, 'rate' AS kind
+  FROM normalized WHERE chain_code IS NOT NULL AND phone_key IS NOT NULL
+),
+prop_nodes AS (
+  SELECT DISTINCT 'P|' || hotel_id AS node_id, 'property' AS kind FROM nprops WHERE hotel_id IS NOT NULL
+),
+real_nodes AS (SELECT * FROM rate_nodes UNION ALL SELECT * FROM prop_nodes),
+half_edges AS (
+  SELECT 'P|' || hotel_id AS src, 'R|' || chain_code || '|' || phone_key AS dst FROM nprops
+  WHERE hotel_id IS NOT NULL AND chain_code IS NOT NULL
+    AND ('R|' || chain_code || '|' || phone_key) IN (SELECT node_id FROM rate_nodes)
+  UNION
+  SELECT 'P|' || hotel_id, 'N|' || chain_code || '|' || lower(trim(name)) FROM nprops
+  WHERE hotel_id IS NOT NULL AND chain_code IS NOT NULL AND name IS NOT NULL
+),
+edges AS (SELECT src, dst FROM half_edges UNION SELECT dst, src FROM half_edges),
+reach(node_id, label) AS (
+  SELECT node_id, node_id FROM real_nodes
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node_id
+),
+labels AS (
+  SELECT r.node_id, min(r.label) AS cluster_id FROM reach r JOIN real_nodes n ON r.node_id = n.node_id
+  GROUP BY r.node_id
+)
+SELECT n.node_id, n.kind, l.cluster_id, count(*) OVER (PARTITION BY l.cluster_id) AS cluster_size
+FROM real_nodes n JOIN labels l ON n.node_id = l.node_id"""
+
+STREAM_CHEAPEST_NIGHTLY_RATE_SQL = f"""WITH {RESPONSES_CTES},
+nb AS (
+  SELECT r.search_city, {CITY_KEY_SQL.replace('{c}', 'b.city')} AS city_key, b.chain_code,
+         {PHONE_KEY_SQL.replace('{p}', 'b.phone_number')} AS phone_key, b.check_in_date,
+         CAST(b.total * COALESCE(c.usd_per_unit, 1) AS DECIMAL(18,4)) AS adj_total
+  FROM built_rates b
+  LEFT JOIN search_regions r ON b.search_code = r.search_code
+  LEFT JOIN currency_rates c ON b.currency = c.currency
+)
+SELECT search_city, city_key, chain_code, phone_key, check_in_date, min(adj_total) AS min_total
+FROM nb
+WHERE search_city IS NOT NULL AND city_key IS NOT NULL AND chain_code IS NOT NULL
+  AND phone_key IS NOT NULL AND check_in_date IS NOT NULL
+GROUP BY ALL"""
+
+STREAM_ERROR_COUNTS_HOURLY_SQL = f"""WITH {RESPONSES_CTES}
+SELECT date_trunc('hour', fetched_at) AS window_start, status, count(DISTINCT response_id) AS responses
+FROM scanned_all GROUP BY ALL"""

@@ -21,8 +21,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest complete snapshot under ``path``, or None."""
+def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest complete snapshot under ``path`` (below ``before``
+    when given), or None."""
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -31,6 +32,8 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
         m = _SNAPSHOT.search(status.getPath().getName())
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             n = int(m.group(1))
+            if before is not None and n >= before:
+                continue
             best = n if best is None or n > best else best
     return best
 
@@ -43,9 +46,11 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     return reader.parquet(f"{path}/snapshot={n}")
 
 
-def write_snapshot(spark: SparkSession, path: str, df: DataFrame) -> int:
-    """Write ``df`` as the next snapshot and return its number."""
-    current = latest_snapshot(spark, path)
-    n = 0 if current is None else current + 1
-    df.write.mode("overwrite").parquet(f"{path}/snapshot={n}")
-    return n
+def write_snapshot(spark: SparkSession, path: str, df: DataFrame, number: int | None = None) -> int:
+    """Write ``df`` as snapshot ``number`` (default: the next one) and return
+    its number. Rewriting a given number replaces that snapshot whole."""
+    if number is None:
+        current = latest_snapshot(spark, path)
+        number = 0 if current is None else current + 1
+    df.write.mode("overwrite").parquet(f"{path}/snapshot={number}")
+    return number

@@ -61,6 +61,13 @@ CASES = [
     ("late_responses", R.LATE_RESPONSES_SQL),
     ("offers_per_search", R.OFFERS_PER_SEARCH_SQL),
     ("missing_search_results", R.MISSING_SEARCH_RESULTS_SQL),
+    ("refetch_price_changes", R.REFETCH_PRICE_CHANGES_SQL),
+    ("upsert_latest_searches", R.UPSERT_LATEST_SEARCHES_SQL),
+    ("plan_rate_searches", R.PLAN_RATE_SEARCHES_SQL),
+    ("rates_csv_round_trip", R.RATES_CSV_ROUND_TRIP_SQL),
+    ("property_changes", R.PROPERTY_CHANGES_SQL),
+    ("geo_link_candidates", R.GEO_LINK_CANDIDATES_SQL),
+    ("hotel_identity_clusters", R.HOTEL_IDENTITY_CLUSTERS_SQL),
 ]
 
 
