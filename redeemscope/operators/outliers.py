@@ -13,7 +13,7 @@ Statistics include the night being tested and are not recomputed, except in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemscope.operators.normalize import drop_null_keys
@@ -91,25 +91,21 @@ def flag_rate_outliers(minima: DataFrame) -> DataFrame:
     """Nightly minima with their hotel's mean, std and upper fence and the two
     0/1 outlier flags. Null operands give 0.
 
-    The statistics are whole-partition aggregates over a window on the hotel
-    key, so the minima are shuffled once by hotel key and never joined back.
+    The statistics are a partial aggregate per hotel key (map-side combined;
+    the exact percentile buffer holds distinct prices, not rows) joined back on
+    the key. A key shared by very many nights, such as a placeholder phone
+    number, is then split by the adaptive skew-join handling instead of
+    landing whole in one task.
     """
-    w = Window.partitionBy(*HOTEL_KEY)
-    priced = F.when(F.col("min_total").isNotNull(), F.col("min_total").cast("double"))
-    n = F.count(priced).over(w)
-    mean = F.avg(F.col("min_total")).over(w).cast("double")
-    std = F.when(n > 1, F.stddev_samp(priced).over(w))
-    q = F.percentile(priced, F.array(F.lit(0.25), F.lit(0.75))).over(w)
-    flagged = (
-        minima.withColumn("mean", mean)
-        .withColumn("std", std)
-        .withColumn("_q", q)
-        .withColumn("w_max", F.col("mean") + F.lit(IQR_MULTIPLIER) * (F.col("_q")[1] - F.col("_q")[0]))
-        .drop("_q")
-    )
+    # The hotel key is never null here; stating it on both sides keeps the two
+    # branches identical, so Spark computes the minima once and reuses them.
+    keyed = minima.where(F.col("chain_code").isNotNull() & F.col("phone_key").isNotNull())
+    stats = rate_statistics(keyed).select(*HOTEL_KEY, "mean", "std", "w_max")
     x = F.col("min_total").cast("double")
-    return flagged.withColumn("is_outlier_iqr", _flag(x > F.col("w_max"))).withColumn(
-        "is_outlier_sigma", _flag(x > F.col("mean") + F.lit(SIGMA_MULTIPLIER) * F.col("std"))
+    return (
+        keyed.join(stats, on=HOTEL_KEY, how="left")
+        .withColumn("is_outlier_iqr", _flag(x > F.col("w_max")))
+        .withColumn("is_outlier_sigma", _flag(x > F.col("mean") + F.lit(SIGMA_MULTIPLIER) * F.col("std")))
     )
 
 
@@ -141,13 +137,13 @@ def iterative_outlier_removal(minima: DataFrame, max_rounds: int | None = None,
 
     current = minima.select(*NIGHT_KEY, "min_total").withColumn("dropped_rounds", F.lit(0))
     rounds = itertools.count() if max_rounds is None else range(max_rounds)
+    drop = (F.col("is_outlier_iqr") == 1) & (F.col("is_outlier_sigma") == 1)
     for _ in rounds:
-        drop = (F.col("is_outlier_iqr") == 1) & (F.col("is_outlier_sigma") == 1)
-        lost = F.max(drop.cast("int")).over(Window.partitionBy(*HOTEL_KEY))
+        flagged = flag_rate_outliers(current).withColumn("_drop", drop)
+        lost = flagged.groupBy(*HOTEL_KEY).agg(F.max(F.col("_drop").cast("int")).alias("_lost"))
         marked = (
-            flag_rate_outliers(current)
-            .withColumn("_drop", drop)
-            .withColumn("dropped_rounds", F.col("dropped_rounds") + lost)
+            flagged.join(lost, on=HOTEL_KEY, how="inner")
+            .withColumn("dropped_rounds", F.col("dropped_rounds") + F.col("_lost"))
             .select(*NIGHT_KEY, "min_total", "dropped_rounds", "_drop")
         )
         if checkpoint:

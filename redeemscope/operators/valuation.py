@@ -55,8 +55,9 @@ def hotel_rate_summary(kept: DataFrame) -> DataFrame:
     """Nights per region, city and hotel key with the hotel key's average rate.
 
     One aggregate by region-hotel gives nights, price sum and price count;
-    a window on the hotel key totals the last two. ``kept`` comes out of a
-    window on the hotel key, so neither step shuffles again.
+    a window on the hotel key totals the last two, so the rates are not
+    scanned twice. When ``kept`` is already partitioned by hotel key (after a
+    shuffled join on it) neither step shuffles again.
     """
     per_region = kept.groupBy(*REGION_HOTEL_KEY).agg(
         F.count(F.lit(1)).alias("num_dates"),

@@ -39,9 +39,22 @@ def test_no_python_udfs(spark, small_tables_dir, name):
         assert node not in plan, f"{name} runs Python code per row: {node}"
 
 
+def _final_plan_scans(plan: str) -> list[str]:
+    """Locations of the Parquet scans in the final adaptive plan."""
+    tree = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    ids = re.findall(r"Scan parquet\s+\((\d+)\)", tree)
+    locations = []
+    for i in ids:
+        detail = re.search(rf"\n\({i}\) Scan parquet[^\n]*\n(?:[^\n]+\n)*?Location: ([^\n]+)", plan)
+        locations.append(detail.group(1) if detail else "")
+    return locations
+
+
 def test_report_scans_rates_once_with_pushed_filters(spark, small_tables_dir):
-    plan = _plan(jobs.redemption_report(spark, small_tables_dir))
-    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*rate_quotes\.parquet\]", plan)
+    df = jobs.redemption_report(spark, small_tables_dir)
+    df.collect()
+    plan = _plan(df)
+    scans = [loc for loc in _final_plan_scans(plan) if "rate_quotes.parquet" in loc]
     assert len(scans) == 1
     assert "EqualTo(rate_type,Flexible Rate)" in plan
     read_schema = re.search(r"ReadSchema: (struct<[^\n]*rate_type[^\n]*>)", plan).group(1)
