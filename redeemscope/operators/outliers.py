@@ -104,6 +104,7 @@ def flag_rate_outliers(minima: DataFrame) -> DataFrame:
     x = F.col("min_total").cast("double")
     return (
         keyed.join(stats, on=HOTEL_KEY, how="left")
+        .select(*minima.columns, "mean", "std", "w_max")
         .withColumn("is_outlier_iqr", _flag(x > F.col("w_max")))
         .withColumn("is_outlier_sigma", _flag(x > F.col("mean") + F.lit(SIGMA_MULTIPLIER) * F.col("std")))
     )
