@@ -151,3 +151,37 @@ PROPERTY_COLUMNS = PROPERTY_FIELD_COLUMNS + [
 HOTEL_KEY = ["chain_code", "phone_key"]
 REGION_HOTEL_KEY = ["search_city", "city_key", "chain_code", "phone_key"]
 NIGHT_KEY = REGION_HOTEL_KEY + ["check_in_date"]
+
+
+def _struct(ddl: str) -> T.StructType:
+    types = {
+        "STRING": T.StringType(), "BIGINT": T.LongType(), "INT": T.IntegerType(), "DATE": T.DateType(),
+        "DOUBLE": T.DoubleType(), "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    }
+    fields = []
+    for part in ddl.split(", "):
+        name, kind = part.split(" ", 1)
+        if kind.startswith("DECIMAL"):
+            p, s = kind[len("DECIMAL("):-1].split(",")
+            dtype = T.DecimalType(int(p), int(s))
+        else:
+            dtype = types[kind]
+        fields.append(T.StructField(name, dtype))
+    return T.StructType(fields)
+
+
+# Declared schemas of the input tables. Reading with a declared schema skips
+# schema inference from file footers and fails fast on a type change.
+INPUT_SCHEMAS = {
+    "rate_quotes": RATE_SCHEMA,
+    "offer_responses": _struct(
+        "response_id BIGINT, search_code STRING, check_in DATE, fetched_at TIMESTAMP_NTZ, "
+        "landed_at TIMESTAMP_NTZ, http_status INT, body STRING"
+    ),
+    "kml_exports": _struct("doc_id BIGINT, file_name STRING, exported_at TIMESTAMP_NTZ, kml STRING"),
+    "award_chart": _struct("category INT, off_peak_points INT, standard_points INT, peak_points INT"),
+    "brand_chains": _struct("brand STRING, chain_code STRING"),
+    "search_regions": _struct("search_code STRING, search_city STRING"),
+    "currency_rates": _struct("currency STRING, usd_per_unit DECIMAL(10,6)"),
+    "excluded_hotels": _struct("name STRING"),
+}

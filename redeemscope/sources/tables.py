@@ -15,8 +15,12 @@ LOOKUP_BROADCAST_MAX_ROWS = 200_000
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One Parquet table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """One Parquet table ``<base>/<name>.parquet``, under its declared schema
+    when it is one of the input tables."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    schema = schemas.INPUT_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:

@@ -23,27 +23,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from redeemscope.operators import ingest
 from redeemscope.operators.normalize import drop_null_keys, normalize_rates
-from redeemscope.schemas import NIGHT_KEY, RATE_COLUMNS
+from redeemscope.schemas import INPUT_SCHEMAS, NIGHT_KEY, RATE_COLUMNS
 from redeemscope.sources.responses import decode_responses
 from redeemscope.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 
 # Schema of a landed response row.
-LANDED_RESPONSE_SCHEMA = T.StructType(
-    [
-        T.StructField("response_id", T.LongType()),
-        T.StructField("search_code", T.StringType()),
-        T.StructField("check_in", T.DateType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("landed_at", T.TimestampNTZType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-    ]
-)
+LANDED_RESPONSE_SCHEMA = INPUT_SCHEMAS["offer_responses"]
 
 
 def read_landed_responses(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
