@@ -139,3 +139,18 @@ def nightly_value(kept: DataFrame, properties: DataFrame) -> DataFrame:
             cents_per_point("min_total", "standard_points").alias("night_value"),
         )
     )
+
+
+def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Publish the ranked report as Parquet or CSV (with a header).
+
+    The report is range-partitioned by its sort, so its files read back in
+    rank order by file name; no single task has to hold the whole report.
+    """
+    writer = report.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", "true").option("escape", '"').csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported report format: {fmt}")

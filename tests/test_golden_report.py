@@ -146,3 +146,19 @@ def test_summaries_on_golden_rows(spark, valued):
     assert by_region["New York"] == (3, 0) and by_region["Seattle"] == (1, 1)
     tiers = {r.name: (r.value_off_peak, r.value_standard, r.value_peak) for r in analysis.value_by_award_tier(v).collect()}
     assert tiers["Alpha"] == (0.65, 0.5, 0.44)
+
+
+def test_written_report_reads_back_in_rank_order(spark, valued):
+    import os
+    import tempfile
+
+    _, v = valued
+    excluded = spark.createDataFrame([("Echo",)], "name string")
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "report")
+    valuation.write_report(valuation.redemption_report(v, excluded), path, fmt="csv")
+    files = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
+    names = []
+    for f in files:
+        with open(os.path.join(path, f), encoding="utf-8") as fh:
+            names += [line.split(",")[0] for line in fh.read().splitlines()[1:]]
+    assert names == ["Annex", "Bravo", "Dover", "Dover", "Charlie", "Alpha"]
