@@ -92,13 +92,17 @@ def missing_search_results(scanned: DataFrame, search_regions: DataFrame) -> Dat
     """Search code and check-in pairs with no successful response yet.
 
     The grid pairs every known search code with every requested check-in
-    date. Codes come from the bounded ``search_regions`` lookup and are
-    spread over the dates with ``explode``; dates are distinct calendar days.
+    date. One aggregate over the union of the codes (a bounded lookup) and the
+    distinct dates (calendar days) folds both into one row, and the grid is
+    generated from it with ``explode``, so no join builds it.
     """
-    codes = search_regions.agg(F.array_sort(F.collect_set("search_code")).alias("_codes"))
     dates = scanned.select("check_in").distinct()
-    grid = dates.join(F.broadcast(codes), how="inner", on=F.lit(True)).select(
-        F.explode("_codes").alias("search_code"), "check_in"
+    both = search_regions.select("search_code", F.lit(None).cast("date").alias("check_in")).unionByName(
+        dates.select(F.lit(None).cast("string").alias("search_code"), "check_in")
+    )
+    folded = both.agg(F.collect_set("search_code").alias("_codes"), F.collect_set("check_in").alias("_dates"))
+    grid = folded.select(F.explode("_codes").alias("search_code"), "_dates").select(
+        "search_code", F.explode("_dates").alias("check_in")
     )
     attempts = scanned.groupBy("search_code", "check_in").agg(
         F.count_distinct("response_id").alias("attempts"),

@@ -30,13 +30,21 @@ def plan_rate_searches(
     """One request per sampled check-in draw and distinct search code, with the
     chain codes (distinct, sorted) and the fixed search options.
 
-    Draws are spread over the codes with ``explode``; the chain list is a
-    one-row aggregate of the brand lookup joined by broadcast.
+    Both lookups are folded into one row by a single aggregate over their
+    union (codes and chains are bounded lookups), and the requests are
+    generated from it with ``explode``, so no join is needed.
     """
-    chains = brand_chains.agg(F.array_sort(F.collect_set("chain_code")).alias("chains"))
-    codes = search_regions.select("search_code").distinct()
-    requests = codes.select("search_code", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw"))
-    return requests.join(F.broadcast(chains), how="inner", on=F.lit(True)).select(
+    both = search_regions.select("search_code", F.lit(None).cast("string").alias("chain_code")).unionByName(
+        brand_chains.select(F.lit(None).cast("string").alias("search_code"), "chain_code")
+    )
+    folded = both.agg(
+        F.collect_set("search_code").alias("codes"), F.array_sort(F.collect_set("chain_code")).alias("chains")
+    )
+    per_code = folded.select(F.explode("codes").alias("search_code"), "chains")
+    requests = per_code.select(
+        "search_code", "chains", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw")
+    )
+    return requests.select(
         F.col("draw").cast("int").alias("draw"),
         sampled_date(F.col("draw"), seed, start, end).alias("check_in"),
         "search_code",
