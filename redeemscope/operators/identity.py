@@ -107,6 +107,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool =
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select("node_id", "label")
+    if checkpoint:
+        # Materialise the graph once, so rounds do not rebuild it from the inputs.
+        both = both.checkpoint(eager=True)
+        labels = labels.checkpoint(eager=True)
     while True:
         offered = both.join(labels.withColumnRenamed("node_id", "src"), on="src").select(
             F.col("dst").alias("node_id"), F.col("label").alias("offer")
@@ -163,6 +167,7 @@ def hotel_identity_clusters(normalized: DataFrame, properties: DataFrame) -> Dat
     )
     edges = key_edges.select("src", "dst").unionByName(name_edges).distinct()
     labels = connected_components(nodes, edges)
-    clustered = real.join(labels, on="node_id").withColumnRenamed("label", "cluster_id")
+    kinds = nodes.where(F.col("kind").isNotNull()).select("node_id", "kind")
+    clustered = kinds.join(labels, on="node_id").withColumnRenamed("label", "cluster_id")
     sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clustered.join(sizes, on="cluster_id").select("node_id", "kind", "cluster_id", "cluster_size")
