@@ -66,16 +66,34 @@ def confidence_mix_by_region(report: DataFrame) -> DataFrame:
 
 
 def value_percentile_in_region(report: DataFrame) -> DataFrame:
-    """Percent rank of each report row's value within its region (0 for a
-    region of one row). The report holds one row per valued hotel, so each
-    region's window stays small."""
-    w = Window.partitionBy("Region").orderBy(F.col("Average Value (cpp)").asc())
-    return report.select(
+    """Percent rank of each report row's value within its region: the share of
+    the region's other rows with a strictly smaller value (0 for a region of
+    one row).
+
+    Values are rounded to cents, so rows are first counted per (region,
+    value); only those distinct values are ranked in a window per region, and
+    the ranks are joined back. A region holding most rows still ranks only
+    its distinct values in one task.
+    """
+    value = F.col("Average Value (cpp)")
+    counts = report.groupBy("Region", value.alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = Window.partitionBy("Region").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("Region")
+    ranked = counts.select(
+        "Region",
+        "value",
+        F.coalesce(F.sum("_n").over(ordered), F.lit(0)).alias("_smaller"),
+        F.sum("_n").over(whole).alias("_rows"),
+    ).select(
         "Region",
-        "Hotel",
-        F.col("Average Value (cpp)").alias("value"),
-        F.percent_rank().over(w).alias("pct"),
+        "value",
+        F.when(F.col("_rows") == 1, F.lit(0.0))
+        .otherwise(F.col("_smaller") / (F.col("_rows") - 1))
+        .cast("double")
+        .alias("pct"),
     )
+    rows = report.select("Region", "Hotel", value.alias("value"))
+    return rows.join(ranked, on=["Region", "value"], how="inner").select("Region", "Hotel", "value", "pct")
 
 
 # ---------------------------------------------------------------------------
@@ -207,7 +225,5 @@ def catalogue_key_collisions(properties: DataFrame) -> DataFrame:
     """Properties whose chain code and phone key are shared with another hotel code."""
     rows = properties.where(F.col("chain_code").isNotNull() & F.col("hotel_id").isNotNull())
     per_hotel = rows.groupBy(*HOTEL_KEY, "hotel_id").agg(F.min("name").alias("name"))
-    shared = F.count(F.lit(1)).over(Window.partitionBy(*HOTEL_KEY))
-    return per_hotel.withColumn("properties", shared).where(F.col("properties") > 1).select(
-        *HOTEL_KEY, "hotel_id", "name", "properties"
-    )
+    shared = per_hotel.groupBy(*HOTEL_KEY).agg(F.count(F.lit(1)).alias("properties")).where(F.col("properties") > 1)
+    return per_hotel.join(shared, on=HOTEL_KEY, how="inner").select(*HOTEL_KEY, "hotel_id", "name", "properties")
