@@ -14,26 +14,38 @@ from redeemscope.operators import outliers
 from redeemscope.plans import jobs
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    import os
+
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not present")
+    return path
+
+
 def _by_key(df, key_cols, value_col):
     return {tuple(r[c] for c in key_cols): r[value_col] for r in df.collect()}
 
 
-def test_approx_date_coverage_within_five_percent(spark, tables_dir):
+def test_approx_date_coverage_within_five_percent(spark, folder):
     keys = ["search_city", "city_key", "chain_code", "phone_key"]
-    exact = _by_key(jobs.date_coverage(spark, tables_dir), keys, "num_dates")
-    approx = _by_key(jobs.approx_date_coverage(spark, tables_dir), keys, "approx_num_dates")
+    exact = _by_key(jobs.date_coverage(spark, folder), keys, "num_dates")
+    approx = _by_key(jobs.approx_date_coverage(spark, folder), keys, "approx_num_dates")
     assert set(exact) == set(approx)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n, (k, n, approx[k])
 
 
-def test_approx_distinct_hotels_within_five_percent(spark, tables_dir):
+def test_approx_distinct_hotels_within_five_percent(spark, folder):
     from pyspark.sql import functions as F
 
     from redeemscope.functions import phone_key
     from redeemscope.sources import Tables
 
-    rows = Tables(spark, tables_dir).rate_quotes.select(
+    rows = Tables(spark, folder).rate_quotes.select(
         "search_code", "chain_code", phone_key("phone_number").alias("phone_key")
     )
     both = F.col("chain_code").isNotNull() & F.col("phone_key").isNotNull()
@@ -41,22 +53,22 @@ def test_approx_distinct_hotels_within_five_percent(spark, tables_dir):
         rows.groupBy("search_code").agg(F.count_distinct(F.when(both, F.struct("chain_code", "phone_key"))).alias("n")),
         ["search_code"], "n",
     )
-    approx = _by_key(jobs.approx_distinct_hotels(spark, tables_dir), ["search_code"], "approx_hotels")
+    approx = _by_key(jobs.approx_distinct_hotels(spark, folder), ["search_code"], "approx_hotels")
     assert set(exact) == set(approx)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n, (k, n, approx[k])
 
 
-def test_approx_quartiles_between_neighbouring_percentiles(spark, tables_dir):
+def test_approx_quartiles_between_neighbouring_percentiles(spark, folder):
     from pyspark.sql import functions as F
 
-    minima = jobs.cheapest_nightly_rate(spark, tables_dir).where(F.col("min_total").isNotNull())
+    minima = jobs.cheapest_nightly_rate(spark, folder).where(F.col("min_total").isNotNull())
     x = F.col("min_total").cast("double")
     bounds = minima.groupBy("chain_code", "phone_key").agg(
         F.percentile(x, F.array(*[F.lit(p) for p in (0.24, 0.26, 0.74, 0.76)])).alias("b")
     )
     exact = {(r.chain_code, r.phone_key): r.b for r in bounds.collect()}
-    approx = jobs.approx_rate_quartiles(spark, tables_dir).collect()
+    approx = jobs.approx_rate_quartiles(spark, folder).collect()
     assert {(r.chain_code, r.phone_key) for r in approx} == set(exact)
     for r in approx:
         b = exact[(r.chain_code, r.phone_key)]
