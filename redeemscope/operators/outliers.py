@@ -146,21 +146,27 @@ def iterative_outlier_removal(minima: DataFrame, max_rounds: int | None = None,
     """
     import itertools
 
-    current = minima.select(*NIGHT_KEY, "min_total").withColumn("dropped_rounds", F.lit(0))
+    current = minima.select(*NIGHT_KEY, "min_total")
     rounds = itertools.count() if max_rounds is None else range(max_rounds)
     drop = (F.col("is_outlier_iqr") == 1) & (F.col("is_outlier_sigma") == 1)
+    losers = []
     for _ in rounds:
-        flagged = flag_rate_outliers(current).withColumn("_drop", drop)
-        lost = flagged.groupBy(*HOTEL_KEY).agg(F.max(F.col("_drop").cast("int")).alias("_lost"))
-        marked = (
-            flagged.join(lost, on=HOTEL_KEY, how="inner")
-            .withColumn("dropped_rounds", F.col("dropped_rounds") + F.col("_lost"))
-            .select(*NIGHT_KEY, "min_total", "dropped_rounds", "_drop")
-        )
+        marked = flag_rate_outliers(current).select(*NIGHT_KEY, "min_total", drop.alias("_drop"))
         if checkpoint:
             marked = marked.checkpoint(eager=True)
-        dropped_any = marked.where(F.col("_drop")).limit(1).count() > 0
-        current = marked.where(~F.col("_drop")).drop("_drop")
-        if not dropped_any:
+        dropped = marked.where(F.col("_drop"))
+        if dropped.limit(1).count() == 0:
             break
-    return current
+        # The keys that lost a night this round: at most one row per hotel key.
+        losers.append(dropped.select(*HOTEL_KEY).distinct())
+        current = marked.where(~F.col("_drop")).drop("_drop")
+    result = current.select(*NIGHT_KEY, "min_total")
+    if not losers:
+        return result.withColumn("dropped_rounds", F.lit(0))
+    lost = losers[0]
+    for more in losers[1:]:
+        lost = lost.unionByName(more)
+    counts = lost.groupBy(*HOTEL_KEY).agg(F.count(F.lit(1)).cast("int").alias("dropped_rounds"))
+    return result.join(counts, on=HOTEL_KEY, how="left").select(
+        *NIGHT_KEY, "min_total", F.coalesce(F.col("dropped_rounds"), F.lit(0)).alias("dropped_rounds")
+    )
