@@ -1,6 +1,6 @@
 """Document quality: plain text rules, then a likelihood ratio of word n-grams.
 
-Two multinomials over hashed words and word pairs are counted: one over trusted
+Two multinomials over hashed words and word endings are counted: one over trusted
 documents, one over the whole corpus. A document's score is the mean log ratio
 of the two over its n-grams, so it does not depend on the length, and every
 document is kept or dropped by the same fixed threshold.
@@ -70,12 +70,10 @@ def repeated_words(words: Column) -> Column:
 
 
 def ngram_buckets(words: Column) -> Column:
-    """Bucket of each word and of each pair of neighbours."""
-    single = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int"))
-    pairs = F.transform(
-        words, lambda word, i: F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(BUCKETS)).cast("int")
-    )
-    return F.concat(single, pairs)
+    """Bucket of each word and of the three characters that end it. Endings are
+    few, so they tell text from markup also where every word is new."""
+    grams = F.concat(words, F.transform(words, lambda word: F.concat(F.lit(" "), F.right(word, F.lit(3)))))
+    return F.transform(grams, lambda gram: F.pmod(F.xxhash64(gram), F.lit(BUCKETS)).cast("int"))
 
 
 def fit_log_ratios(df: DataFrame, text: str, trusted: str) -> list[float]:
