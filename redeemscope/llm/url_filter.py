@@ -8,7 +8,8 @@ their regular expressions. The index is part of the query plan, so judging a
 URL needs no join and no shuffle, however many URLs one host has.
 
 Pattern syntax: ``||`` at the start ties the pattern to a host or any of its
-subdomains, ``*`` stands for any text, everything else is literal.
+subdomains, ``host:`` to any place in the host, ``*`` stands for any text, ``^``
+for the edge of a word, everything else is literal.
 """
 
 from __future__ import annotations
@@ -38,15 +39,20 @@ class UrlRule:
     site: bool = False
 
     def regex(self) -> str:
-        body = self.pattern.removeprefix("||")
-        text = ".*".join(re.sub(r"([^A-Za-z0-9/_-])", r"\\\1", part) for part in body.split("*"))
-        return (r"^([^/?#]*\.)?" if self.pattern.startswith("||") else "(?i)") + text
+        signs = {"*": ".*", "^": r"\b"}
+        text = "".join(signs.get(sign) or re.sub(r"([^A-Za-z0-9/_-])", r"\\\1", sign) for sign in self._body())
+        if self.pattern.startswith("||"):
+            return r"^([^/?#]*\.)?" + text
+        return ("(?i)^[^/?#]*" if self.pattern.startswith("host:") else "(?i)") + text
+
+    def _body(self) -> str:
+        return self.pattern.removeprefix("||").removeprefix("host:")
 
     def tokens(self) -> list[str]:
         """Tokens that every fitting URL holds whole: those with a literal
         non-token character, or the host anchor, on either side."""
         anchored = self.pattern.startswith("||")
-        body = self.pattern.removeprefix("||").lower()
+        body = self._body().lower()
         whole = []
         for found in re.finditer(TOKEN, body):
             starts = anchored if found.start() == 0 else body[found.start() - 1] != "*"
@@ -77,10 +83,17 @@ PAGE_RULES = tuple(
     for pattern in (
         "/login/", "/signin/", "/signup/", "/register/", "/account/", "/cart/", "/checkout/",
         "/wp-admin/", "/wp-login.", "/cgi-bin/", "/search?", "/tag/*/page/", "/ads/", "/adserver/",
-        "/banner/", "/casino/", "/porn/", "/xxx/", ".casino.", ".porn.", ".xxx/",
+        "/banner/",
     )
 )
 
+#: Sites whose name says that they sell, bet, track or trick.
+SITE_WORDS = (
+    "ad", "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "malware",
+    "phishing", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx",
+)
+WORD_RULES = tuple(UrlRule("block", f"host:^{word}^") for word in SITE_WORDS)
+
 
 def _tokens(address: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(address), F.lit(f"({TOKEN})"), F.lit(1)))
@@ -173,7 +186,7 @@ def filter_page_urls(spark: SparkSession, base: str) -> DataFrame:
     """Verdict on the URL of every page: ``rule`` is the site rule that decided,
     null where the page rules or the default did."""
     pages = read_table(spark, base, "pages").select("page_id", "url")
-    judged = judge_urls(pages, "url", SITE_RULES + PAGE_RULES)
+    judged = judge_urls(pages, "url", SITE_RULES + PAGE_RULES + WORD_RULES)
     return judged.select(
         "page_id",
         url_host(F.col("url")).alias("host"),
