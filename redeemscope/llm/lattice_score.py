@@ -152,7 +152,8 @@ def count_words(df: DataFrame, text: str, learns: Column) -> DataFrame:
 
 def fit_pieces(words: DataFrame, ends: int, name: str, pieces: int) -> np.ndarray:
     """Piece scores after ``ROUNDS`` of expectation-maximisation over all words
-    with a count. A round sends one row per piece and task."""
+    with a count. Each word counts once, because the pieces are there for words
+    that training has not seen. A round sends one row per piece and task."""
     scores = _ranked_start(pieces)
     for _ in range(ROUNDS):
         shared = words.sparkSession.sparkContext.broadcast(scores)
@@ -160,7 +161,7 @@ def fit_pieces(words: DataFrame, ends: int, name: str, pieces: int) -> np.ndarra
         def expect(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             lattice, total = _task_lattice(name), np.zeros(pieces)
             for frame in frames:
-                total += lattice.expected_counts(frame["word"].tolist(), frame["count"].to_numpy(float), shared.value)
+                total += lattice.expected_counts(frame["word"].tolist(), np.ones(len(frame)), shared.value)
             used = np.flatnonzero(total)
             yield pd.DataFrame({"piece": used, "uses": total[used]})
 
