@@ -7,6 +7,7 @@ from redeemscope.functions.text import (
     rate_label,
     street_number,
     parse_category,
+    parse_coordinate,
     has_ascii_digit,
 )
 from redeemscope.functions.numeric import (
@@ -23,6 +24,7 @@ __all__ = [
     "rate_label",
     "street_number",
     "parse_category",
+    "parse_coordinate",
     "has_ascii_digit",
     "decimal_div_half_even",
     "cents_per_point",

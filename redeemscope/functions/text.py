@@ -78,7 +78,12 @@ def rate_label(description: Column | str) -> Column:
 def parse_category(text: Column | str) -> Column:
     """Award category: a decimal number, surrounding white space allowed,
     truncated toward zero; null when the text is not a number."""
-    as_number = F.trim(_col(text)).try_cast("decimal(38,10)")
-    return F.when(
-        as_number.isNotNull() & (F.abs(as_number) < F.lit(2147483648)), as_number.cast("int")
-    )
+    whole = F.regexp_extract(_col(text), r"(?U)^\s*([+-]?[0-9]*)(?:(?<=[0-9])\.?|\.(?=[0-9]))[0-9]*\s*$", 1)
+    shaped = _col(text).rlike(r"(?U)^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$")
+    return F.when(shaped, F.when(whole.rlike("[0-9]"), whole).otherwise("0").try_cast("int"))
+
+
+def parse_coordinate(text: Column | str) -> Column:
+    """A decimal number, surrounding white space allowed; null for other text."""
+    number = F.regexp_extract(_col(text), r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$", 1)
+    return F.nullif(number, F.lit("")).try_cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redeemscope.functions import parse_category, rate_label, street_number
+from redeemscope.functions import parse_category, parse_coordinate, rate_label, street_number
 from redeemscope.schemas import PLACEMARK_POSITIONS, PROPERTY_COLUMNS, RATE_COLUMNS
 from redeemscope.sources.responses import STATUS_DATA, decode_responses
 from redeemscope.sources.kml import scan_placemarks
@@ -133,7 +133,7 @@ def project_property_fields(placemarks: DataFrame) -> DataFrame:
     for column, pos in PLACEMARK_POSITIONS:
         v = F.get(values, pos)
         if column in ("lon", "lat"):
-            v = v.try_cast("double")
+            v = parse_coordinate(v)
         elif column == "category":
             v = parse_category(v)
         cols.append(v.alias(column))

@@ -38,26 +38,13 @@ def cheapest_nightly_rate(normalized: DataFrame) -> DataFrame:
     )
 
 
-# Hotel keys with at most this many nights get exact quartiles even when
-# approximate ones are asked for: below it the approximate sketch can return a
-# neighbouring element outside the 24th-26th percentile band.
-EXACT_QUARTILE_MAX_ROWS = 10_000
-
-
-def _stat_columns(value: Column, approx: bool = False, accuracy: int = 10000) -> list[Column]:
+def _stat_columns(value: Column) -> list[Column]:
     x = value.cast("double")
-    quartiles = F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
-    if approx:
-        small = F.col("_size") <= F.lit(EXACT_QUARTILE_MAX_ROWS)
-        quartiles = F.coalesce(
-            F.percentile(F.when(small, x), F.array(F.lit(0.25), F.lit(0.75))),
-            F.percentile_approx(F.when(~small, x), [0.25, 0.75], accuracy),
-        )
     return [
         F.count(value).alias("n"),
         F.avg(value).cast("double").alias("mean"),
         F.stddev_samp(x).alias("std"),
-        quartiles.alias("_q"),
+        F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
     ]
 
 
@@ -72,20 +59,15 @@ def _with_fences(stats: DataFrame) -> DataFrame:
     )
 
 
-def rate_statistics(minima: DataFrame, approx: bool = False) -> DataFrame:
+def rate_statistics(minima: DataFrame) -> DataFrame:
     """Per hotel key: n, mean, sample std, q1, q3 (linear interpolation) and
     the mean-centred fences, over its non-null nightly minima.
 
-    A hotel's nightly minima are bounded by dates times regions, so the exact
-    percentile buffer per key stays small; ``approx=True`` uses
-    ``percentile_approx`` for keys with more than ``EXACT_QUARTILE_MAX_ROWS``
-    nights (very long histories) and exact quartiles for the rest.
+    Quartiles are exact for every key. Their buffer holds a key's distinct
+    prices with counts, so it stays small for very long histories too.
     """
     priced = minima.where(F.col("min_total").isNotNull())
-    if approx:
-        sizes = priced.groupBy(*HOTEL_KEY).agg(F.count(F.lit(1)).alias("_size"))
-        priced = priced.join(sizes, on=HOTEL_KEY, how="inner")
-    stats = priced.groupBy(*HOTEL_KEY).agg(*_stat_columns(F.col("min_total"), approx=approx))
+    stats = priced.groupBy(*HOTEL_KEY).agg(*_stat_columns(F.col("min_total")))
     std = F.when(F.col("n") > 1, F.col("std"))
     return _with_fences(stats.withColumn("std", std)).select(
         *HOTEL_KEY, "n", "mean", "std", "q1", "q3", "w_min", "w_max"

@@ -55,8 +55,8 @@ def rate_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_rate_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hotel key statistics with approximate quartiles for long histories."""
-    return outliers.rate_statistics(P.cheapest_nightly_rate(Tables(spark, tables_dir)), approx=True)
+    """Per hotel key statistics for very long histories: one exact method for every key."""
+    return outliers.rate_statistics(P.cheapest_nightly_rate(Tables(spark, tables_dir)))
 
 
 def flag_rate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

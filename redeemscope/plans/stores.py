@@ -40,10 +40,12 @@ class PropertyTable:
         Only the list of export times (one entry per export run) reaches the
         driver; every merge runs as a Spark job.
         """
-        times = [r[0] for r in kml_exports.select("exported_at").distinct().orderBy("exported_at").collect()]
+        # As text: a time without a zone must not pass through the driver's zone.
+        exported = kml_exports.select(F.col("exported_at").cast("string").alias("text")).distinct()
+        times = [row["text"] for row in exported.orderBy("text").collect()]
         result = self.read()
-        for ts in times:
-            export = kml_exports.where(F.col("exported_at") == F.lit(ts))
+        for text in times:
+            export = kml_exports.where(F.col("exported_at") == F.lit(text).cast("timestamp_ntz"))
             result = self.merge(ingest.build_properties(export, award_chart, brand_chains))
         return result
 

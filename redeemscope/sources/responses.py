@@ -27,18 +27,20 @@ def decode_body(body: Column) -> Column:
     )
 
 
-def response_status(no_body: Column, parsed: Column) -> Column:
+def response_status(body: Column, parsed: Column) -> Column:
     """'null', 'errors', 'data' or 'corrupt' for one landed body.
 
-    'errors' needs a complete JSON object with an errors member; 'data' one
-    with a data array and no errors member. HTML pages, truncated or empty
-    text and any other JSON are 'corrupt'.
+    'errors' needs one complete JSON object with an errors member, whatever its
+    value; 'data' one with a data array and no errors member. HTML pages,
+    truncated or empty text, text after the object and any other JSON are
+    'corrupt'. A nested field of an unexpected type only loses its own value.
     """
-    broken = parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    members = F.when(single & body.rlike(r"^\s*\{"), F.json_object_keys(body))
     return (
-        F.when(no_body, F.lit(STATUS_NULL))
-        .when(broken, F.lit(STATUS_CORRUPT))
-        .when(parsed["errors"].isNotNull(), F.lit(STATUS_ERRORS))
+        F.when(body.isNull(), F.lit(STATUS_NULL))
+        .when(members.isNull(), F.lit(STATUS_CORRUPT))
+        .when(F.array_contains(members, "errors"), F.lit(STATUS_ERRORS))
         .when(parsed["data"].isNotNull(), F.lit(STATUS_DATA))
         .otherwise(F.lit(STATUS_CORRUPT))
     )
@@ -53,13 +55,17 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     body column is dropped, so later shuffles move only decoded fields.
     """
     keep = [c for c in responses.columns if c != "body"]
-    once = responses.select(
+    return responses.select(
         *keep,
-        F.col("body").isNull().alias("_no_body"),
-        F.inline(F.array(F.struct(decode_body(F.col("body")).alias("parsed")))),
+        F.inline(
+            F.transform(
+                F.array(F.struct(F.col("body"), decode_body(F.col("body")).alias("parsed"))),
+                lambda row: F.struct(
+                    row["parsed"].alias("parsed"), response_status(row["body"], row["parsed"]).alias("status")
+                ),
+            )
+        ),
     )
-    status = response_status(F.col("_no_body"), F.col("parsed"))
-    return once.withColumn("status", status).drop("_no_body")
 
 
 def scan_offer_responses(responses: DataFrame) -> DataFrame:

@@ -5,14 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from redeemscope import schemas
 
-# A lookup is broadcast only when it has at most this many rows; larger
-# lookups fall back to a shuffled join chosen by the planner.
-LOOKUP_BROADCAST_MAX_ROWS = 200_000
-
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One Parquet table ``<base>/<name>.parquet``, under its declared schema
@@ -23,30 +18,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows of the lookup. Beyond the
-    bound the frame is returned unchanged, so the planner uses a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer input splits
-    than cores (a small file or one large row group), so CPU-heavy decoding
-    runs in parallel. Large inputs already have many splits and are returned
-    unchanged, so no shuffle is added at scale."""
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class Tables:
     """The collection of input tables found in one folder.
 
@@ -54,8 +25,7 @@ class Tables:
     hinted: the planner broadcasts a join side only when its estimated size
     (from the Parquet file sizes) is under
     ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffled
-    join, so the size check costs no extra job. Use :func:`bounded_broadcast`
-    where a side's size is only known at run time.
+    join. How finely a table is split follows ``spark.sql.files.maxPartitionBytes``.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -68,15 +38,15 @@ class Tables:
     # Large inputs -----------------------------------------------------------
     @cached_property
     def rate_quotes(self) -> DataFrame:
-        return spread_partitions(self.read("rate_quotes").select(*schemas.RATE_COLUMNS))
+        return self.read("rate_quotes").select(*schemas.RATE_COLUMNS)
 
     @cached_property
     def offer_responses(self) -> DataFrame:
-        return spread_partitions(self.read("offer_responses"))
+        return self.read("offer_responses")
 
     @cached_property
     def kml_exports(self) -> DataFrame:
-        return spread_partitions(self.read("kml_exports"))
+        return self.read("kml_exports")
 
     # Lookups ----------------------------------------------------------------
     @cached_property

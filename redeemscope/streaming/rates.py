@@ -156,7 +156,9 @@ def start_error_counts_hourly(responses: DataFrame, table_path: str, checkpoint_
     """
     decoded = decode_responses(responses).select(
         "response_id",
-        F.date_trunc("hour", F.col("fetched_at")).cast("timestamp_ntz").alias("window_start"),
+        # Cut from the text, as the time has no zone and may not exist in the session's.
+        F.concat(F.substring(F.col("fetched_at").cast("string"), 1, 13), F.lit(":00:00"))
+        .cast("timestamp_ntz").alias("window_start"),
         "status",
     )
     firsts = decoded.dropDuplicates(["response_id"]).withColumn("responses", F.lit(1).cast("long"))
@@ -179,23 +181,22 @@ def start_late_drop_nightly_minimum(
     lateness: str = "1 day",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Nightly minimum whose state is bounded by a watermark on landing time.
+    """Nightly minimum whose state is bounded by a watermark on fetch time.
 
-    Rows are grouped per landing day as well as per night key. Once the
-    watermark (the newest landing time seen minus ``lateness``) passes a
-    landing day, its state is dropped, and rows that arrive behind the
-    watermark are ignored. Updated minima are merged into the table keyed by
-    night, keeping the least.
+    Rows are grouped by fetch time as well as by night key. A row fetched
+    before the watermark (the newest fetch time of earlier batches minus
+    ``lateness``) is dropped, and state behind it is removed. Updated minima
+    are merged into the table keyed by night, keeping the least.
     """
-    # Watermarks need a zoned timestamp; the cast keeps the landing order.
-    landed = responses.withColumn("_landed", F.col("landed_at").cast("timestamp")).withWatermark("_landed", lateness)
-    offers = ingest.flatten_offers(landed, carry=("_landed",))
+    # Watermarks need a zoned timestamp; the cast keeps the fetch order.
+    fetched = responses.withColumn("_fetched", F.col("fetched_at").cast("timestamp")).withWatermark("_fetched", lateness)
+    offers = ingest.flatten_offers(fetched, carry=("_fetched",))
     rows = drop_null_keys(
         normalize_rates(offers.where(ingest.is_eligible_rate()), search_regions, currency_rates)
     )
-    agg = rows.groupBy(F.window("_landed", "1 day"), *NIGHT_KEY).agg(F.min("adj_total").alias("min_total"))
+    agg = rows.groupBy("_fetched", *NIGHT_KEY).agg(F.min("adj_total").alias("min_total"))
     return _start(
-        agg.drop("window")
+        agg.drop("_fetched")
         .writeStream.foreachBatch(_merge_into_snapshot(table_path, NIGHT_KEY, "min_total", "least"))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("update"),

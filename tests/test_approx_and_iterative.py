@@ -146,10 +146,10 @@ def test_iterative_removal_matches_brute_force(spark):
         ), k
 
 
-def test_long_history_uses_sketch_within_band(spark):
+@pytest.mark.parametrize("n", [150, 12_500])
+def test_long_history_keeps_quartiles_within_band(spark, n):
     from pyspark.sql import functions as F
 
-    n = outliers.EXACT_QUARTILE_MAX_ROWS + 2500
     minima = spark.range(n).select(
         F.lit("Region").alias("search_city"),
         F.concat(F.lit("City "), (F.col("id") % 97).cast("string")).alias("city_key"),
@@ -158,7 +158,7 @@ def test_long_history_uses_sketch_within_band(spark):
         F.date_add(F.lit(dt.date(2021, 5, 1)), (F.col("id") % 245).cast("int")).alias("check_in_date"),
         (F.lit(50) + (F.col("id") * 7919 % 10007) / 37).cast("decimal(18,4)").alias("min_total"),
     )
-    approx = outliers.rate_statistics(minima, approx=True).first()
+    approx = outliers.rate_statistics(minima).first()
     x = F.col("min_total").cast("double")
     b = minima.agg(F.percentile(x, F.array(*[F.lit(p) for p in (0.24, 0.26, 0.74, 0.76)])).alias("b")).first().b
     assert approx.n == n
