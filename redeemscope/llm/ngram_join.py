@@ -31,6 +31,8 @@ RECALL = 0.999
 MOST_HASHES = 128
 #: Texts in one block of a candidate group.
 BLOCK_TEXTS = 1000
+#: Bits of the bitmap that keeps other texts out of the shuffle (8 MB).
+BITMAP_BITS = 2**26
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -177,7 +179,8 @@ def similar_texts(df: DataFrame, key: str, text: str, similarity: float = SIMILA
         out = [(keys[i], None, int(count)) for i, count in enumerate(links.tolist()) if count]
         return pd.DataFrame(out + [(keys[i], keys[j], 0) for i, j in forest], columns=["text_key", "other", "links"])
 
-    whole = keyed.join(places.select("text_key").distinct(), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    wanted = places.select("text_key").distinct()
+    whole = _probably_in(keyed, wanted).join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
     whole.join(places, "text_key").groupBy("bin", "pair").applyInPandas(
         verify, "text_key binary, other binary, links long"
     ).write.parquet(f"{folder}/links")
@@ -201,6 +204,22 @@ def similar_texts(df: DataFrame, key: str, text: str, similarity: float = SIMILA
     )
 
 
+def _probably_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose key's bit is set in a bitmap of the wanted keys.
+    All wanted rows pass, and few others, so that the exact join after it hardly
+    shuffles texts in vain. The bitmap's size is fixed, so it can be broadcast."""
+    bit = F.pmod(F.xxhash64("text_key"), F.lit(BITMAP_BITS))
+    bitmaps = (
+        wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
+    )
+    marked = texts.withColumn("bit", bit).withColumn("bucket", F.bitmap_bucket_number("bit"))
+    is_set = """getbit(
+        cast(conv(hex(substring(bitmap, cast(bitmap_bit_position(bit) div 8 as int) + 1, 1)), 16, 10) as int),
+        cast(bitmap_bit_position(bit) % 8 as int)) = 1"""
+    return marked.join(F.broadcast(bitmaps), "bucket").where(is_set).select(*texts.columns)
+
+
 def _place_candidates(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Deal candidate groups out to tasks. Small groups share a bin; a group
     over the block size is cut into blocks, and each pair of blocks is a task."""
