@@ -11,6 +11,7 @@ of n near copies costs n rows, not n squared.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import zlib
 from collections.abc import Iterator
@@ -53,6 +54,23 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words that texts are compared by."""
+    return (text or "").lower().split()
+
+
+def text_key(text: str | None) -> bytes | None:
+    """A digest that texts with equal words share; null without words."""
+    words = " ".join(words_of(text))
+    return hashlib.md5(words.encode("utf-8", "surrogatepass")).digest() if words else None
+
+
+def name_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts with their keys."""
+    for frame in frames:
+        yield pd.DataFrame({"text_key": [text_key(value) for value in frame["text"]], "text": frame["text"]})
+
+
 class Grams:
     """N-gram hashes of texts; remembers the hashes of words it has seen."""
 
@@ -62,7 +80,7 @@ class Grams:
     def __call__(self, text: str | None) -> np.ndarray:
         """The text's set of n-grams, sorted. A shorter text is one n-gram, a
         text without words has none."""
-        words = (text or "").lower().split()
+        words = words_of(text)
         if not words:
             return np.zeros(0, np.uint64)
         if len(self.known) > self.remembered:
@@ -146,22 +164,20 @@ def similar_texts(df: DataFrame, key: str, text: str, similarity: float = SIMILA
     spark = df.sparkSession
     folder = job_dir(spark, "similar-texts")
     bands, rows = choose_bands(similarity)
-    words = F.lower(F.array_join(F.split(F.trim(F.regexp_replace(F.col(text), r"(?U)\s+", " ")), " "), " "))
-    keyed = df.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn(
-        "text_key", F.unhex(F.md5(F.when(words != "", words)))
-    )
+    keyed = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams = Grams(size)
         for frame in frames:
             found = [grams(value) for value in frame["text"]]
             hashes = [band_hashes(own, bands, rows) if len(own) else None for own in found]
-            yield frame.drop(columns="text").assign(bands=hashes)
+            names = [text_key(value) for value in frame["text"]]
+            yield pd.DataFrame({"key": frame["key"], "text_key": names, "bands": hashes})
 
     kind = df.schema[key].dataType.simpleString()
     keyed.mapInPandas(sign, f"key {kind}, text_key binary, bands array<long>").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
-    texts = signed.where("text_key IS NOT NULL AND bands IS NOT NULL").groupBy("text_key").agg(
+    texts = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("bands").alias("bands")
     )
     banded = texts.select("text_key", F.explode("bands").alias("band"))
@@ -180,7 +196,9 @@ def similar_texts(df: DataFrame, key: str, text: str, similarity: float = SIMILA
         return pd.DataFrame(out + [(keys[i], keys[j], 0) for i, j in forest], columns=["text_key", "other", "links"])
 
     wanted = places.select("text_key").distinct()
-    whole = _probably_in(keyed, wanted).join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    named = keyed.select("text").mapInPandas(name_texts, "text_key binary, text string")
+    # The join with the places is exact. A semi-join here would be moved below the bitmap and shuffle every text.
+    whole = _probably_in(named, wanted).groupBy("text_key").agg(F.first("text").alias("text"))
     whole.join(places, "text_key").groupBy("bin", "pair").applyInPandas(
         verify, "text_key binary, other binary, links long"
     ).write.parquet(f"{folder}/links")
@@ -206,7 +224,7 @@ def similar_texts(df: DataFrame, key: str, text: str, similarity: float = SIMILA
 
 def _probably_in(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows of ``texts`` whose key's bit is set in a bitmap of the wanted keys.
-    All wanted rows pass, and few others, so that the exact join after it hardly
+    All wanted rows pass, and few others, so that an exact join after it hardly
     shuffles texts in vain. The bitmap's size is fixed, so it can be broadcast."""
     bit = F.pmod(F.xxhash64("text_key"), F.lit(BITMAP_BITS))
     bitmaps = (
