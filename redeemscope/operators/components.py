@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     before = None
     while before != (now := _fingerprint(current)):
         before = now
-        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = current.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         larger = _tie(both, both.where(F.col("v") > F.col("u")))
         downward = larger.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
         tied = _tie(downward, downward)

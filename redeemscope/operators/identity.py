@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redeemscope.functions.numeric import EARTH_RADIUS_M, haversine_m
+from redeemscope.operators.components import connected_components
 from redeemscope.schemas import HOTEL_KEY
 
 
@@ -89,53 +90,17 @@ def geo_link_candidates(normalized: DataFrame, properties: DataFrame, current: D
 
 
 # ---------------------------------------------------------------------------
-# Connected components
+# Identity clusters
 # ---------------------------------------------------------------------------
-# Label of helper nodes: above every real node id in code-point order, so a
-# component's label is always one of its real nodes.
-_HELPER_LABEL = "\U0010ffff"
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Smallest-label propagation over an undirected graph.
-
-    ``nodes`` has ``node_id`` and ``label`` (its own id, or a high label for
-    helper nodes); ``edges`` has ``src`` and ``dst``. Each round gives every
-    node the least label among itself and its neighbours; rounds stop when no
-    label changes. Each round is checkpointed to cut lineage. Returns
-    ``node_id`` and ``label``.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node_id", "label")
-    if checkpoint:
-        # Materialise the graph once, so rounds do not rebuild it from the inputs.
-        both = both.checkpoint(eager=True)
-        labels = labels.checkpoint(eager=True)
-    while True:
-        offered = both.join(labels.withColumnRenamed("node_id", "src"), on="src").select(
-            F.col("dst").alias("node_id"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node_id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, on="node_id", how="left").select(
-            "node_id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        if checkpoint:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels
-
-
 def hotel_identity_clusters(normalized: DataFrame, properties: DataFrame) -> DataFrame:
     """Group rate hotel keys and catalogue properties into identities linked by
     shared keys or by same-chain names, transitively.
 
     Properties sharing a chain and a trimmed, lower-cased name are linked
     through one helper node per (chain, name), so a large group costs one edge
-    per property rather than one per pair.
+    per property rather than one per pair. Nodes and properties are checkpointed
+    once, so that neither the rates nor the catalogue are read again. A cluster is
+    named after its smallest hotel key or property.
     """
     rate_nodes = (
         normalized.where(F.col("chain_code").isNotNull() & F.col("phone_key").isNotNull())
@@ -143,31 +108,32 @@ def hotel_identity_clusters(normalized: DataFrame, properties: DataFrame) -> Dat
         .distinct()
         .withColumn("kind", F.lit("rate"))
     )
-    props = properties.where(F.col("hotel_id").isNotNull())
+    props = (
+        properties.where(F.col("hotel_id").isNotNull())
+        .select("hotel_id", "chain_code", "phone_key", "name").distinct().checkpoint()
+    )
     prop_nodes = props.select(F.concat(F.lit("P|"), "hotel_id").alias("node_id")).distinct().withColumn(
         "kind", F.lit("property")
     )
+    nodes = rate_nodes.unionByName(prop_nodes).checkpoint()
     key_edges = (
         props.where(F.col("chain_code").isNotNull() & F.col("phone_key").isNotNull())
         .select(
             F.concat(F.lit("P|"), "hotel_id").alias("src"),
             F.concat(F.lit("R|"), "chain_code", F.lit("|"), "phone_key").alias("dst"),
         )
-        .join(rate_nodes.select(F.col("node_id").alias("dst")), on="dst", how="left_semi")
+        .join(nodes.select(F.col("node_id").alias("dst")), on="dst", how="left_semi")
     )
     clean_name = F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", ""))
     name_edges = props.where(F.col("chain_code").isNotNull() & F.col("name").isNotNull()).select(
         F.concat(F.lit("P|"), "hotel_id").alias("src"),
         F.concat(F.lit("N|"), "chain_code", F.lit("|"), clean_name).alias("dst"),
     )
-    helper_nodes = name_edges.select(F.col("dst").alias("node_id")).distinct().withColumn("kind", F.lit(None).cast("string"))
-    real = rate_nodes.unionByName(prop_nodes)
-    nodes = real.unionByName(helper_nodes).withColumn(
-        "label", F.when(F.col("kind").isNull(), F.lit(_HELPER_LABEL)).otherwise(F.col("node_id"))
+    groups = connected_components(key_edges.select("src", "dst").unionByName(name_edges), "src", "dst")
+    grouped = nodes.join(groups.withColumnRenamed("node", "node_id"), "node_id", "left").select(
+        "node_id", "kind", F.coalesce("component", "node_id").alias("_group")
+    )
+    clusters = grouped.groupBy("_group").agg(
+        F.min("node_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
-    edges = key_edges.select("src", "dst").unionByName(name_edges).distinct()
-    labels = connected_components(nodes, edges)
-    kinds = nodes.where(F.col("kind").isNotNull()).select("node_id", "kind")
-    clustered = kinds.join(labels, on="node_id").withColumnRenamed("label", "cluster_id")
-    sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return clustered.join(sizes, on="cluster_id").select("node_id", "kind", "cluster_id", "cluster_size")
+    return grouped.join(clusters, "_group").select("node_id", "kind", "cluster_id", "cluster_size")

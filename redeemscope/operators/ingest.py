@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from redeemscope.functions import parse_category, parse_coordinate, rate_label, street_number
@@ -173,8 +173,12 @@ def merge_properties(properties: DataFrame) -> DataFrame:
     The rule is order-free and idempotent, so merging exports one at a time,
     in any order or twice, gives the same table as one merge of all of them.
     """
-    keyed = properties.where(F.col("hotel_id").isNotNull())
-    latest = keyed.groupBy("hotel_id").agg(F.max("exported_at").alias("exported_at"))
-    current = keyed.join(latest, on=["hotel_id", "exported_at"], how="left_semi")
-    unkeyed = properties.where(F.col("hotel_id").isNull())
-    return current.unionByName(unkeyed).distinct().select(*properties.columns)
+    rows = properties.distinct()
+    # Rows without a hotel code are windows of their own, so they don't meet in one task.
+    own = F.when(F.col("hotel_id").isNull(), F.xxhash64(*properties.columns))
+    latest = F.max("exported_at").over(Window.partitionBy("hotel_id", own))
+    return (
+        rows.withColumn("_latest", latest)
+        .where(F.col("hotel_id").isNull() | (F.col("exported_at") == F.col("_latest")))
+        .select(*properties.columns)
+    )

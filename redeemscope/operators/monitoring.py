@@ -88,20 +88,21 @@ def _attempt_order():
     return F.struct(F.col("fetched_at"), F.col("response_id"))
 
 
-def missing_search_results(scanned: DataFrame, search_regions: DataFrame) -> DataFrame:
+def missing_search_results(scanned: DataFrame, responses: DataFrame, search_regions: DataFrame) -> DataFrame:
     """Search code and check-in pairs with no successful response yet.
 
     The grid pairs every known search code with every requested check-in
     date. One aggregate over the union of the codes (a bounded lookup) and the
-    distinct dates (calendar days) folds both into one row, and the grid is
-    generated from it with ``explode``, so no join builds it.
+    distinct dates (calendar days) folds both into one row, so no join builds
+    the grid. Codes are spread over tasks before their dates are generated. The
+    dates come from the landed rows, whose bodies need no decoding for that.
     """
-    dates = scanned.select("check_in").distinct()
+    dates = responses.select("check_in").distinct()
     both = search_regions.select("search_code", F.lit(None).cast("date").alias("check_in")).unionByName(
         dates.select(F.lit(None).cast("string").alias("search_code"), "check_in")
     )
     folded = both.agg(F.collect_set("search_code").alias("_codes"), F.collect_set("check_in").alias("_dates"))
-    grid = folded.select(F.explode("_codes").alias("search_code"), "_dates").select(
+    grid = folded.select(F.explode("_codes").alias("search_code"), "_dates").repartition("search_code").select(
         "search_code", F.explode("_dates").alias("check_in")
     )
     attempts = scanned.groupBy("search_code", "check_in").agg(

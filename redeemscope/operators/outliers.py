@@ -13,6 +13,8 @@ Statistics include the night being tested and are not recomputed, except in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from redeemscope.schemas import HOTEL_KEY, NIGHT_KEY
 
 IQR_MULTIPLIER = 1.5
 SIGMA_MULTIPLIER = 3.0
+#: Parts that one hotel key's nights are divided into when limits are joined.
+KEY_PARTS = 32
 
 
 def cheapest_nightly_rate(normalized: DataFrame) -> DataFrame:
@@ -45,6 +49,7 @@ def _stat_columns(value: Column) -> list[Column]:
         F.avg(value).cast("double").alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
+        F.max(x).alias("highest"),
     ]
 
 
@@ -59,6 +64,12 @@ def _with_fences(stats: DataFrame) -> DataFrame:
     )
 
 
+def _statistics(minima: DataFrame) -> DataFrame:
+    priced = minima.where(F.col("min_total").isNotNull())
+    stats = priced.groupBy(*HOTEL_KEY).agg(*_stat_columns(F.col("min_total")))
+    return _with_fences(stats.withColumn("std", F.when(F.col("n") > 1, F.col("std"))))
+
+
 def rate_statistics(minima: DataFrame) -> DataFrame:
     """Per hotel key: n, mean, sample std, q1, q3 (linear interpolation) and
     the mean-centred fences, over its non-null nightly minima.
@@ -66,12 +77,7 @@ def rate_statistics(minima: DataFrame) -> DataFrame:
     Quartiles are exact for every key. Their buffer holds a key's distinct
     prices with counts, so it stays small for very long histories too.
     """
-    priced = minima.where(F.col("min_total").isNotNull())
-    stats = priced.groupBy(*HOTEL_KEY).agg(*_stat_columns(F.col("min_total")))
-    std = F.when(F.col("n") > 1, F.col("std"))
-    return _with_fences(stats.withColumn("std", std)).select(
-        *HOTEL_KEY, "n", "mean", "std", "q1", "q3", "w_min", "w_max"
-    )
+    return _statistics(minima).select(*HOTEL_KEY, "n", "mean", "std", "q1", "q3", "w_min", "w_max")
 
 
 def _flag(cond: Column) -> Column:
@@ -107,48 +113,62 @@ def drop_consensus_outliers(flagged: DataFrame) -> DataFrame:
     return flagged.where((F.col("is_outlier_iqr") == 0) | (F.col("is_outlier_sigma") == 0))
 
 
+def attach_price_limits(minima: DataFrame) -> DataFrame:
+    """Nightly minima with ``limit``, the price above which both tests flag a
+    night. It is null for a hotel key that has no such night.
+
+    Few keys have one, so the joined side is small. Each of its rows is copied
+    to ``KEY_PARTS`` parts of the key, between which the nights are divided by
+    their date and city: a key with very many nights is then spread over tasks,
+    and a later aggregate combines its rows before it shuffles them.
+    """
+    # The hotel key is never null here; stating it on both sides keeps the two
+    # branches identical, so Spark computes the minima once and reuses them.
+    keyed = minima.where(F.col("chain_code").isNotNull() & F.col("phone_key").isNotNull())
+    above_both = F.greatest("w_max", F.col("mean") + F.lit(SIGMA_MULTIPLIER) * F.col("std"))
+    limits = (
+        _statistics(keyed)
+        .select(*HOTEL_KEY, "highest", F.when(F.col("std").isNotNull(), above_both).alias("limit"))
+        .where(F.col("highest") > F.col("limit"))
+        .select(*HOTEL_KEY, "limit", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("_part"))
+    )
+    part = F.pmod(F.hash("check_in_date", "city_key"), F.lit(KEY_PARTS))
+    return keyed.withColumn("_part", part).join(limits, [*HOTEL_KEY, "_part"], "left").select(*minima.columns, "limit")
+
+
+def _above_limit() -> Column:
+    return F.coalesce(F.col("min_total").cast("double") > F.col("limit"), F.lit(False))
+
+
 def kept_nightly_rates(minima: DataFrame) -> DataFrame:
     """Nightly minima left after one pass of two-test outlier removal.
 
     Nights with no price stay; a hotel with ten or fewer nights never loses
     one (a sample z-score cannot exceed (n-1)/sqrt(n)).
     """
-    return drop_consensus_outliers(flag_rate_outliers(minima)).select(*NIGHT_KEY, "min_total")
+    return attach_price_limits(minima).where(~_above_limit()).select(*NIGHT_KEY, "min_total")
 
 
-def iterative_outlier_removal(minima: DataFrame, max_rounds: int | None = None, checkpoint: bool = True) -> DataFrame:
+def iterative_outlier_removal(minima: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Repeat the two-test removal with recomputed statistics until a round
     drops nothing.
 
-    Each round's result is checkpointed to the shared folder to cut lineage;
-    the loop only inspects one number (rows dropped) per round.
-    ``dropped_rounds`` counts the rounds in which the row's hotel key lost at
-    least one row. Every round either drops a row or ends the loop, so the
-    loop always stops; ``max_rounds`` (default: no limit) can bound it.
+    Only a hotel key that lost a night can lose another, so the others are set
+    aside after each round and later rounds read ever fewer rows. Each round is
+    checkpointed to the shared folder; the loop only asks whether any key is
+    left. ``dropped_rounds`` counts the rounds in which the row's hotel key lost
+    a night. ``max_rounds`` (default: no limit) can bound the loop.
     """
-    import itertools
-
     current = minima.select(*NIGHT_KEY, "min_total")
-    rounds = itertools.count() if max_rounds is None else range(max_rounds)
-    drop = (F.col("is_outlier_iqr") == 1) & (F.col("is_outlier_sigma") == 1)
-    losers = []
-    for _ in rounds:
-        marked = flag_rate_outliers(current).select(*NIGHT_KEY, "min_total", drop.alias("_drop"))
-        if checkpoint:
-            marked = marked.checkpoint(eager=True)
-        dropped = marked.where(F.col("_drop"))
-        if dropped.limit(1).count() == 0:
+    settled, number = [], 0
+    while max_rounds is None or number < max_rounds:
+        marked = attach_price_limits(current).checkpoint()
+        settled.append(marked.where("limit IS NULL").drop("limit").withColumn("dropped_rounds", F.lit(number)))
+        losing = marked.where("limit IS NOT NULL")
+        current = losing.where(~_above_limit()).drop("limit")
+        if losing.isEmpty():
             break
-        # The keys that lost a night this round: at most one row per hotel key.
-        losers.append(dropped.select(*HOTEL_KEY).distinct())
-        current = marked.where(~F.col("_drop")).drop("_drop")
-    result = current.select(*NIGHT_KEY, "min_total")
-    if not losers:
-        return result.withColumn("dropped_rounds", F.lit(0))
-    lost = losers[0]
-    for more in losers[1:]:
-        lost = lost.unionByName(more)
-    counts = lost.groupBy(*HOTEL_KEY).agg(F.count(F.lit(1)).cast("int").alias("dropped_rounds"))
-    return result.join(counts, on=HOTEL_KEY, how="left").select(
-        *NIGHT_KEY, "min_total", F.coalesce(F.col("dropped_rounds"), F.lit(0)).alias("dropped_rounds")
-    )
+        number += 1
+    else:
+        settled.append(current.withColumn("dropped_rounds", F.lit(number)))
+    return reduce(DataFrame.unionByName, settled)

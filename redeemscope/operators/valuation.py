@@ -56,8 +56,8 @@ def hotel_rate_summary(kept: DataFrame) -> DataFrame:
 
     One aggregate by region-hotel gives nights, price sum and price count;
     a window on the hotel key totals the last two, so the rates are not
-    scanned twice. When ``kept`` is already partitioned by hotel key (after a
-    shuffled join on it) neither step shuffles again.
+    scanned twice. The window sees one row per region and city of a key, not
+    its nights.
     """
     per_region = kept.groupBy(*REGION_HOTEL_KEY).agg(
         F.count(F.lit(1)).alias("num_dates"),
@@ -145,9 +145,10 @@ def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Publish the ranked report as Parquet or CSV (with a header).
 
     The report is range-partitioned by its sort, so its files read back in
-    rank order by file name; no single task has to hold the whole report.
+    rank order by file name; no single task has to hold the whole report. A
+    folder that already exists is left alone and raises an error.
     """
-    writer = report.write.mode("overwrite")
+    writer = report.write
     if fmt == "csv":
         writer.option("header", "true").option("escape", '"').csv(path)
     elif fmt == "parquet":

@@ -26,7 +26,7 @@ from redeemscope.operators import (
 from redeemscope.plans import pipeline as P
 from redeemscope.schemas import NIGHT_KEY
 from redeemscope.session import ensure_checkpoint_dir, job_dir
-from redeemscope.sources import Tables, read_csv, write_csv
+from redeemscope.sources import Tables, decode_responses, read_csv, write_csv
 from redeemscope.sources import scan_offer_responses as _scan_offer_responses
 from redeemscope.sources.kml import scan_placemarks as _scan_placemarks
 
@@ -146,6 +146,13 @@ def redemption_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.redemption_report(Tables(spark, tables_dir))
 
 
+def publish_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the ranked report, in rank order over its files, and read it back."""
+    out = output_dir or job_dir(spark, "report")
+    valuation.write_report(P.redemption_report(Tables(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
 def nightly_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cents per standard point for each kept night of each linked property."""
     t = Tables(spark, tables_dir)
@@ -193,7 +200,8 @@ def response_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search code and check-in pairs still lacking a successful response."""
     t = Tables(spark, tables_dir)
-    return monitoring.missing_search_results(_scan_offer_responses(t.offer_responses), t.search_regions)
+    responses = t.offer_responses
+    return monitoring.missing_search_results(_scan_offer_responses(responses), responses, t.search_regions)
 
 
 def refetch_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,21 +214,23 @@ def refetch_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_rates(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode landed responses into the rates table and a rejects table.
 
-    Both tables are written as Parquet under ``output_dir`` (by default a
+    Bodies are decoded once, into a table of their own that both others are
+    built from. All are written as Parquet under ``output_dir`` (by default a
     fresh folder under the shared checkpoint folder); the rates table is
     returned as read back from storage.
     """
     out = output_dir or job_dir(spark, "build_rates")
-    responses = Tables(spark, tables_dir).offer_responses
-    ingest.rejected_responses(responses).write.mode("overwrite").parquet(f"{out}/rejects")
-    ingest.build_rates(responses).write.mode("overwrite").parquet(f"{out}/rates")
+    decode_responses(Tables(spark, tables_dir).offer_responses).write.parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    ingest.rejected_responses(decoded).write.parquet(f"{out}/rejects")
+    ingest.build_rates(decoded).write.parquet(f"{out}/rates")
     return spark.read.parquet(f"{out}/rates")
 
 
 def build_properties(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the KML catalogue into the typed properties table and store it."""
     out = output_dir or job_dir(spark, "build_properties")
-    P.properties(Tables(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/properties")
+    P.properties(Tables(spark, tables_dir)).write.parquet(f"{out}/properties")
     return spark.read.parquet(f"{out}/properties")
 
 
@@ -237,7 +247,7 @@ def plan_rate_searches(spark: SparkSession, tables_dir: str, seed: str = "0", ou
     """Write one run's search requests for the outside collector and return them."""
     t = Tables(spark, tables_dir)
     out = output_dir or job_dir(spark, "rate_search_plan")
-    planning.plan_rate_searches(t.search_regions, t.brand_chains, seed=seed).write.mode("overwrite").parquet(out)
+    planning.plan_rate_searches(t.search_regions, t.brand_chains, seed=seed).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -257,7 +267,7 @@ def validate_rate_quotes(spark: SparkSession, tables_dir: str, output_dir: str |
     """Quarantine rate rows that cannot be valued, with the first failed check."""
     t = Tables(spark, tables_dir)
     out = output_dir or job_dir(spark, "rate_quarantine")
-    quality.validate_rate_quotes(t.rate_quotes, t.search_regions, t.currency_rates).write.mode("overwrite").parquet(out)
+    quality.validate_rate_quotes(t.rate_quotes, t.search_regions, t.currency_rates).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -266,7 +276,7 @@ def validate_placemarks(spark: SparkSession, tables_dir: str, output_dir: str |
     t = Tables(spark, tables_dir)
     out = output_dir or job_dir(spark, "placemark_quarantine")
     fields = ingest.project_property_fields(_scan_placemarks(t.kml_exports))
-    quality.validate_placemarks(fields, t.award_chart, t.brand_chains).write.mode("overwrite").parquet(out)
+    quality.validate_placemarks(fields, t.award_chart, t.brand_chains).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -54,43 +54,35 @@ class LatestSearchTable:
     """For each (search_code, check_in), the eligible offers of its latest
     successful fetch (greatest fetched_at, then greatest response_id).
 
-    Two snapshot tables are kept: the chosen response of every search, so a
-    newer response with no eligible offer still replaces older ones, and the
-    offer rows of the chosen responses.
+    One stored table holds both the choice and its offers, so a merge publishes
+    them together. A chosen response with no eligible offer is one row with
+    ``is_offer`` false, because it still replaces older responses.
     """
 
+    CHOICE = ["search_code", "check_in", "response_id", "fetched_at"]
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def choices(self) -> DataFrame | None:
-        return read_snapshot(self.spark, f"{self.path}/choices")
-
     def rows(self) -> DataFrame | None:
-        return read_snapshot(self.spark, f"{self.path}/rows")
+        """The table's offer rows."""
+        stored = read_snapshot(self.spark, self.path)
+        return stored and stored.where("is_offer").select(*RATE_COLUMNS, "response_id", "fetched_at")
 
     def merge(self, responses: DataFrame) -> DataFrame:
         """Merge landed responses and return the table's offer rows."""
-        incoming = monitoring.latest_successful_responses(scan_offer_responses(responses))
-        stored = self.choices()
-        candidates = incoming if stored is None else stored.unionByName(incoming)
-        order = F.struct("fetched_at", "response_id")
-        chosen = candidates.groupBy("search_code", "check_in").agg(
-            F.max_by(F.struct("response_id", "fetched_at"), order).alias("c")
-        ).select("search_code", "check_in", "c.response_id", "c.fetched_at")
-
-        new_rows = (
-            ingest.flatten_offers(responses)
-            .where(ingest.is_eligible_rate())
-            .join(chosen.select("response_id", "fetched_at", "check_in"), on="response_id", how="inner")
+        choices = monitoring.latest_successful_responses(scan_offer_responses(responses)).select(*self.CHOICE)
+        offers = ingest.flatten_offers(responses).where(ingest.is_eligible_rate()).select(*RATE_COLUMNS, "response_id")
+        stored = read_snapshot(self.spark, self.path)
+        if stored is not None:
+            choices = choices.unionByName(stored.select(*self.CHOICE))
+            offers = offers.unionByName(stored.where("is_offer").select(*offers.columns))
+        latest = F.max_by(F.struct("response_id", "fetched_at"), F.struct("fetched_at", "response_id"))
+        chosen = choices.groupBy("search_code", "check_in").agg(latest.alias("latest")).select(
+            "search_code", "check_in", "latest.*"
         )
-        old_rows = self.rows()
-        if old_rows is not None:
-            old_rows = old_rows.join(chosen.select("search_code", "check_in", "response_id"),
-                                     on=["search_code", "check_in", "response_id"], how="left_semi")
-            new_rows = new_rows.unionByName(old_rows)
-        table = new_rows.select(*RATE_COLUMNS, "response_id", "fetched_at", "check_in").distinct()
-
-        write_snapshot(self.spark, f"{self.path}/choices", chosen)
-        write_snapshot(self.spark, f"{self.path}/rows", table)
-        return self.rows().select(*RATE_COLUMNS, "response_id", "fetched_at")
+        found = offers.distinct().drop("search_code").withColumn("is_offer", F.lit(True))
+        table = chosen.join(found, "response_id", "left").withColumn("is_offer", F.coalesce("is_offer", F.lit(False)))
+        write_snapshot(self.spark, self.path, table)
+        return self.rows()

@@ -15,31 +15,52 @@ from pyspark.sql import functions as F
 
 from redeemscope.schemas import PLACEMARK_SCHEMA
 
-# One placemark element, from its start tag to its end tag.
-PLACEMARK_PATTERN = r"(?s)<Placemark(?:\s[^>]*)?>.*?</Placemark>"
+KML_NAMESPACE = "http://www.opengis.net/kml/2.2"
 
-XML_OPTIONS = {"rowTag": "Placemark", "ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+# Text in which a tag is no element: comments and character data.
+_NO_ELEMENTS = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_ATTRIBUTES = r"""(?:\s(?:[^>"']|"[^"]*"|'[^']*')*+)?"""
+# Such text outside placemarks, or one placemark element with its namespace
+# prefix, self-closing or up to its own end tag. Possessive loops keep the
+# matcher's stack flat on long descriptions.
+PLACEMARK_PATTERN = (
+    rf"(?s){_NO_ELEMENTS}|<(?:[\w.-]+:)?Placemark(?:\s*/>|{_ATTRIBUTES}(?:(?<=/)>|"
+    rf">(?:[^<]++|{_NO_ELEMENTS}|<(?!/(?:[\w.-]+:)?Placemark\s*>))*+</(?:[\w.-]+:)?Placemark\s*>))"
+)
+
+XML_OPTIONS = {
+    "rowTag": "Placemark", "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "mode": "PERMISSIVE",
+}
 
 
 def placemark_fragments(kml: Column) -> Column:
-    """Array of placemark XML fragments found in a KML document."""
-    return F.regexp_extract_all(kml, F.lit(PLACEMARK_PATTERN), F.lit(0))
+    """Array of the XML fragments of a document's placemarks in the KML namespace."""
+    bound = rf"""xmlns(?::([\w.-]+))?\s*=\s*["']{KML_NAMESPACE}["']"""
+    prefixes = F.regexp_extract_all(kml, F.lit(bound), F.lit(1))
+    found = F.regexp_extract_all(kml, F.lit(PLACEMARK_PATTERN), F.lit(0))
+    return F.filter(
+        found,
+        lambda item: ~item.startswith("<!")
+        & F.array_contains(prefixes, F.regexp_extract(item, r"^<(?:([\w.-]+):)?", 1)),
+    )
 
 
 def scan_placemarks(kml_exports: DataFrame) -> DataFrame:
     """One row per placemark of every document: doc_id, exported_at, name,
-    data_values (ordered Data values, null when empty or missing)."""
+    data_values (ordered Data values, null when empty or missing; no values for
+    a placemark without data)."""
     fragments = kml_exports.select(
         "doc_id", "exported_at", F.explode(placemark_fragments(F.col("kml"))).alias("fragment")
     )
+    # The one-row generator keeps later filters from copying the parse.
     decoded = fragments.select(
-        "doc_id", "exported_at", F.from_xml("fragment", PLACEMARK_SCHEMA, XML_OPTIONS).alias("pm")
+        "doc_id", "exported_at",
+        F.inline(F.array(F.struct(F.from_xml("fragment", PLACEMARK_SCHEMA, XML_OPTIONS).alias("pm")))),
     )
+    values = F.transform(F.col("pm.ExtendedData.Data"), lambda d: F.nullif(d["value"], F.lit("")))
     return decoded.select(
         "doc_id",
         "exported_at",
         F.col("pm.name").alias("name"),
-        F.transform(
-            F.col("pm.ExtendedData.Data"), lambda d: F.nullif(d["value"], F.lit(""))
-        ).alias("data_values"),
+        F.coalesce(values, F.array().cast("array<string>")).alias("data_values"),
     )

@@ -53,7 +53,11 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     status stay above it and each body is parsed exactly once (a plain
     projection would let the optimizer copy the parse into every filter). The
     body column is dropped, so later shuffles move only decoded fields.
+    Responses that are decoded already, such as a stored table of them, are
+    returned as they are.
     """
+    if "parsed" in responses.columns:
+        return responses
     keep = [c for c in responses.columns if c != "body"]
     return responses.select(
         *keep,

@@ -1,56 +1,57 @@
 """Stored tables that are replaced by merges.
 
 Without a transactional table format, a merged table is written as a new
-Parquet snapshot folder ``<path>/snapshot=<n>`` and readers take the highest
-complete snapshot (one with a ``_SUCCESS`` marker). Older snapshots are left
-in place, so a failed write never damages the current table.
+Parquet folder ``<path>/snapshot=<n>`` and readers take the highest complete
+snapshot (one with a ``_SUCCESS`` marker). Numbers always rise and no folder is
+ever written twice, so a failed write never damages the current table. Older
+snapshots are left in place. A snapshot can carry the name of what was merged
+into it, by which a repeated merge is recognised.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SNAPSHOT = re.compile(r"snapshot=(\d+)$")
+_SNAPSHOT = re.compile(r"snapshot=(\d+)(?:-(.+))?$")
 
 
-def _fs(spark: SparkSession, path: str):
+@dataclass(frozen=True)
+class Snapshot:
+    number: int
+    merged: str | None
+    complete: bool
+    folder: str
+
+
+def list_snapshots(spark: SparkSession, path: str) -> list[Snapshot]:
+    """All snapshots under ``path``, oldest first."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Number of the newest complete snapshot under ``path`` (below ``before``
-    when given), or None."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        m = _SNAPSHOT.search(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(m.group(1))
-            if before is not None and n >= before:
-                continue
-            best = n if best is None or n > best else best
-    return best
-
-
-def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    n = latest_snapshot(spark, path)
-    if n is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path}/snapshot={n}")
-
-
-def write_snapshot(spark: SparkSession, path: str, df: DataFrame, number: int | None = None) -> int:
-    """Write ``df`` as snapshot ``number`` (default: the next one) and return
-    its number. Rewriting a given number replaces that snapshot whole."""
-    if number is None:
-        current = latest_snapshot(spark, path)
-        number = 0 if current is None else current + 1
-    df.write.mode("overwrite").parquet(f"{path}/snapshot={number}")
-    return number
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        name = status.getPath().getName()
+        if match := _SNAPSHOT.match(name):
+            complete = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append(Snapshot(int(match[1]), match[2], complete, f"{path}/{name}"))
+    return sorted(found, key=lambda snapshot: snapshot.number)
+
+
+def is_merged(spark: SparkSession, path: str, merged: str) -> bool:
+    """Whether a complete snapshot carries this name."""
+    return any(snapshot.complete and snapshot.merged == merged for snapshot in list_snapshots(spark, path))
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete snapshot, or None."""
+    complete = [snapshot for snapshot in list_snapshots(spark, path) if snapshot.complete]
+    return spark.read.parquet(complete[-1].folder) if complete else None
+
+
+def write_snapshot(spark: SparkSession, path: str, df: DataFrame, merged: str | None = None) -> None:
+    """Write ``df`` as the next snapshot."""
+    number = max((snapshot.number for snapshot in list_snapshots(spark, path)), default=-1) + 1
+    df.write.parquet(f"{path}/snapshot={number}" + (f"-{merged}" if merged else ""))

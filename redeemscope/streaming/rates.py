@@ -10,9 +10,9 @@ stopped and restarted without losing or repeating rows:
   sink, one row per response id.
 * :func:`start_cheapest_nightly_rate`, :func:`start_error_counts_hourly` and
   :func:`start_late_drop_nightly_minimum` maintain keyed tables. Each
-  micro-batch writes snapshot ``batch_id`` of the table from the newest
-  snapshot before it, so a batch replayed after a failure rewrites the same
-  snapshot and changes nothing.
+  micro-batch writes the next snapshot of the table, which carries the query's
+  and the batch's id, so a batch replayed after a failure changes nothing. A
+  query with a new checkpoint goes on from the table as it is.
 
 No query drops rows for lateness except
 :func:`start_late_drop_nightly_minimum`, whose purpose is to bound its state
@@ -21,6 +21,8 @@ with a watermark.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,7 @@ from redeemscope.operators import ingest
 from redeemscope.operators.normalize import drop_null_keys, normalize_rates
 from redeemscope.schemas import INPUT_SCHEMAS, NIGHT_KEY, RATE_COLUMNS
 from redeemscope.sources.responses import decode_responses
-from redeemscope.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
+from redeemscope.sources.snapshots import is_merged, read_snapshot, write_snapshot
 
 # Schema of a landed response row.
 LANDED_RESPONSE_SCHEMA = INPUT_SCHEMAS["offer_responses"]
@@ -94,7 +96,7 @@ def start_build_rates(
 # ---------------------------------------------------------------------------
 # Keyed tables maintained batch by batch
 # ---------------------------------------------------------------------------
-def _merge_into_snapshot(table_path: str, keys: list[str], value: str, how: str):
+def _merge_into_snapshot(table_path: str, checkpoint_dir: str, keys: list[str], value: str, how: str):
     """foreachBatch function merging a batch of (keys, value) rows into the
     table at ``table_path``: ``how`` is 'least' (keep the smaller value) or
     'add' (sum the values)."""
@@ -102,12 +104,15 @@ def _merge_into_snapshot(table_path: str, keys: list[str], value: str, how: str)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = latest_snapshot(spark, table_path, before=batch_id)
+        query = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+        merged = f"{query}-{batch_id}"
+        if is_merged(spark, table_path, merged):
+            return
         rows = batch.groupBy(*keys).agg(agg(value).alias(value))
-        if previous is not None:
-            old = spark.read.parquet(f"{table_path}/snapshot={previous}")
+        old = read_snapshot(spark, table_path)
+        if old is not None:
             rows = old.unionByName(rows).groupBy(*keys).agg(agg(value).alias(value))
-        write_snapshot(spark, table_path, rows, number=batch_id)
+        write_snapshot(spark, table_path, rows, merged)
 
     return merge
 
@@ -139,7 +144,7 @@ def start_cheapest_nightly_rate(
     """
     rows = nightly_offer_rows(responses, search_regions, currency_rates).withColumnRenamed("adj_total", "min_total")
     return _start(
-        rows.writeStream.foreachBatch(_merge_into_snapshot(table_path, NIGHT_KEY, "min_total", "least"))
+        rows.writeStream.foreachBatch(_merge_into_snapshot(table_path, checkpoint_dir, NIGHT_KEY, "min_total", "least"))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append"),
         trigger,
@@ -161,10 +166,11 @@ def start_error_counts_hourly(responses: DataFrame, table_path: str, checkpoint_
         .cast("timestamp_ntz").alias("window_start"),
         "status",
     )
+    merge = _merge_into_snapshot(table_path, checkpoint_dir, ["window_start", "status"], "responses", "add")
     firsts = decoded.dropDuplicates(["response_id"]).withColumn("responses", F.lit(1).cast("long"))
     return _start(
         firsts.drop("response_id")
-        .writeStream.foreachBatch(_merge_into_snapshot(table_path, ["window_start", "status"], "responses", "add"))
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append"),
         trigger,
@@ -197,7 +203,7 @@ def start_late_drop_nightly_minimum(
     agg = rows.groupBy("_fetched", *NIGHT_KEY).agg(F.min("adj_total").alias("min_total"))
     return _start(
         agg.drop("_fetched")
-        .writeStream.foreachBatch(_merge_into_snapshot(table_path, NIGHT_KEY, "min_total", "least"))
+        .writeStream.foreachBatch(_merge_into_snapshot(table_path, checkpoint_dir, NIGHT_KEY, "min_total", "least"))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("update"),
         trigger,

@@ -9,7 +9,9 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from redeemscope.operators import outliers
 from redeemscope.plans import jobs
 
 BATCH_JOBS = [
@@ -21,7 +23,7 @@ BATCH_JOBS = [
 BUILT_WITH_ACTIONS = {
     "build_rates", "build_properties", "merge_properties", "plan_rate_searches", "rates_csv_round_trip",
     "validate_rate_quotes", "validate_placemarks", "upsert_latest_searches", "iterative_outlier_removal",
-    "hotel_identity_clusters",
+    "hotel_identity_clusters", "publish_report",
 }
 
 
@@ -62,6 +64,29 @@ def test_report_scans_rates_once_with_pushed_filters(spark, small_tables_dir):
         assert f"{unused}:" not in read_schema
 
 
+def test_a_hot_hotel_key_is_divided_before_its_nights_are_counted(spark):
+    """Without broadcasts, a key with most of the nights still spreads over tasks."""
+    hot = F.when(F.col("id") % 5 > 0, F.lit("1")).otherwise(F.col("id").cast("string"))
+    minima = spark.range(20_000).select(
+        F.lit("Region").alias("search_city"), (F.col("id") % 80).cast("string").alias("city_key"),
+        F.lit("HL").alias("chain_code"), hot.alias("phone_key"),
+        F.date_add(F.lit("2021-05-01").cast("date"), (F.col("id") / 80).cast("int")).alias("check_in_date"),
+        F.when(F.col("id") % 997 == 1, 900).otherwise(100 + F.col("id") % 7).cast("decimal(18,4)").alias("min_total"),
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        kept = outliers.kept_nightly_rates(minima)
+        tasks = kept.where("phone_key = '1'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 1 and max(row["count"] for row in tasks) < 0.6 * sum(row["count"] for row in tasks)
+        assert kept.where("min_total = 900").count() < minima.where("min_total = 900").count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _copy_tables(spark, src: str, dst: str, rate_quotes_transform) -> None:
     for f in os.listdir(src):
         if not f.endswith(".parquet"):
@@ -87,3 +112,8 @@ def test_report_ignores_row_order_and_repeats(spark, small_tables_dir):
 def test_report_is_sorted_by_value(spark, small_tables_dir):
     values = [r["Average Value (cpp)"] for r in jobs.redemption_report(spark, small_tables_dir).collect()]
     assert values == sorted(values, reverse=True)
+
+
+def test_published_report_reads_back_in_rank_order(spark, small_tables_dir):
+    published = [tuple(row) for row in jobs.publish_report(spark, small_tables_dir).collect()]
+    assert sorted(published) == _report_rows(spark, small_tables_dir)

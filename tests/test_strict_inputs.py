@@ -9,7 +9,9 @@ import pytest
 
 from redeemscope import streaming
 from redeemscope.functions import parse_category, parse_coordinate
+from redeemscope.operators.components import connected_components
 from redeemscope.plans import jobs
+from redeemscope.sources import scan_placemarks
 from redeemscope.sources.responses import decode_responses
 
 
@@ -44,6 +46,34 @@ def test_numbers_in_placemark_values(spark):
     assert [row["x"] for row in rows][7:13] == [None] * 6
 
 
+KML = 'xmlns="http://www.opengis.net/kml/2.2"'
+
+
+@pytest.mark.parametrize(
+    ("kml", "found"),
+    [
+        (f"<kml {KML}><Placemark/><Placemark id='a/b' /><Placemark><name>A</name></Placemark></kml>", [(None, []), (None, []), ("A", [])]),
+        (
+            f"<k:kml {KML.replace('=', ':k=', 1)}><k:Placemark><k:name>B</k:name><k:ExtendedData><k:Data name='x'>"
+            "<k:value>v</k:value></k:Data><k:Data/></k:ExtendedData></k:Placemark></k:kml>",
+            [("B", ["v", None])],
+        ),
+        (
+            f"<kml {KML}><!-- <Placemark/> --><Placemark><name>C</name><ExtendedData><Data><value>"
+            "<![CDATA[</Placemark> &]]></value></Data></ExtendedData></Placemark></kml>",
+            [("C", ["</Placemark> &"])],
+        ),
+        (f"<kml {KML} xmlns:o='urn:o'><o:Placemark><name>other</name></o:Placemark></kml>", []),
+        (f"<kml {KML}><Placemark><name>D</name><text>{'<b>long</b> ' * 50_000}</text></Placemark></kml>", [("D", [])]),
+        (None, []), ("", []),
+    ],
+    ids=["self-closing", "prefix", "comment and CDATA", "other namespace", "long", "null", "empty"],
+)
+def test_placemark_forms(spark, kml, found):
+    df = spark.createDataFrame([(1, dt.datetime(2021, 4, 20), kml)], "doc_id long, exported_at timestamp_ntz, kml string")
+    assert [(row["name"], row["data_values"]) for row in scan_placemarks(df).collect()] == found
+
+
 @pytest.fixture
 def new_york(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
@@ -72,3 +102,43 @@ def test_hours_that_the_time_zone_skips_are_counted(spark, tmp_path, new_york):
     found = {row["window_start"] for row in streaming.read_table(spark, table).collect()}
     assert found == {dt.datetime(2021, 3, 14, 2), dt.datetime(2021, 3, 14, 3)}
     assert os.path.isdir(table)
+
+
+def _land(spark, folder, *responses):
+    """Land one file of made-up responses, each with one offer: id, fetch time and price."""
+    body = (
+        '{"data":[{"hotel":{"name":"A","chainCode":"WI","address":{"city":"X","country":"US"},"contact":{"phone":"1"}},'
+        '"offers":[{"checkInDate":"2021-05-01","room":{"description":{"text":"Flexible Rate"}},"price":{"currency":"USD","total":"%s"}}]}]}'
+    )
+    rows = [(i, "QHB", dt.date(2021, 5, 1), fetched, fetched, 200, body % total) for i, fetched, total in responses]
+    spark.createDataFrame(rows, streaming.LANDED_RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_offers_are_dropped_and_a_new_checkpoint_goes_on(spark, tmp_path):
+    landed, table = str(tmp_path / "landed"), str(tmp_path / "table")
+    regions = spark.createDataFrame([("QHB", "Region")], "search_code string, search_city string")
+    usd = spark.createDataFrame([("USD", 1)], "currency string, usd_per_unit int").selectExpr(
+        "currency", "cast(usd_per_unit as decimal(10,6)) as usd_per_unit"
+    )
+
+    def least(state):
+        source = streaming.read_landed_responses(spark, landed)
+        streaming.start_late_drop_nightly_minimum(
+            source, regions, usd, table, str(tmp_path / state), trigger={"availableNow": True}
+        ).awaitTermination()
+        return [float(row["min_total"]) for row in streaming.read_table(spark, table).collect()]
+
+    newest = dt.datetime(2021, 4, 10, 12)
+    _land(spark, landed, (1, newest, 200))
+    assert least("state") == [200]
+    _land(spark, landed, (2, newest, 190))
+    assert least("state") == [190]
+    _land(spark, landed, (3, newest - dt.timedelta(hours=23), 150), (4, newest - dt.timedelta(hours=25), 100))
+    assert least("state") == [150]
+    assert least("new state") == [100]
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    found = connected_components(links)
+    assert found.count() == 1001 and found.where("component <> 0").count() == 0
