@@ -1,9 +1,10 @@
 """Main text of web pages, with the site's template removed.
 
-What recurs across many pages of one host is template, not article. Each page's
+What recurs across most pages of one host is template, not article. Each page's
 container elements (``div``, ``ul``, ``nav``, ``footer``, ...) are hashed with all
 they hold, Spark counts on how many different pages of the host each hash
-occurs, and the recurring subtrees are deleted. Elements whose tag or class
+occurs, and the recurring subtrees are deleted, unless they lie in an
+``article`` or hold most of a page's text. Elements whose tag or class
 names them as furniture (menus, adverts, forms, comments, ...) go as well, also
 where a site shows each only once. Paragraphs and headings are never template by
 themselves, because articles share passages.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -21,10 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redeemscope.llm.url_filter import url_host
+from redeemscope.session import job_dir
 from redeemscope.sources.tables import read_table
 
-#: A subtree on at least so many different pages of a host is template.
+#: A subtree on at least so many different pages of a host, and on at least this
+#: share of them, is template.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.5
+#: Stands for the whole page among the subtrees, to count a host's pages.
+WHOLE_PAGE = 0
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S
@@ -142,16 +149,26 @@ class Page:
     def text(self, template: set[int]) -> str:
         """Blocks outside the template; only those of the article, if one is marked."""
         marked = any(in_article for _, _, in_article in self.blocks)
+        # The outermost recurring subtree around each block decides on it.
+        recurring = [
+            None if in_article else next((self.hashes[i] for i in inside if self.hashes[i] in template), None)
+            for _, inside, in_article in self.blocks
+        ]
+        held = Counter()
+        for (text, _, _), subtree in zip(self.blocks, recurring, strict=True):
+            held[subtree] += len(text)
+        most = held.total() / 2
         return "\n".join(
             text
-            for text, inside, in_article in self.blocks
-            if in_article >= marked and not any(self.hashes[number] in template for number in inside)
+            for (text, _, in_article), subtree in zip(self.blocks, recurring, strict=True)
+            if in_article >= marked and (subtree is None or held[subtree] > most)
         )
 
 
 def page_subtrees(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
-    """One row per page and container: ``key``, ``host``, ``subtree`` and ``content``
-    (a hash of the page's text, equal for copies of a page)."""
+    """One row per page and container, and one per page for the whole of it: ``page``,
+    ``host``, ``subtree`` and ``content`` (a hash of the page's text, equal for
+    copies of a page)."""
 
     def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -161,7 +178,7 @@ def page_subtrees(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
                 content = blake2b(parsed.text(set()).encode("utf-8", "replace"), digest_size=8).digest()
                 rows += [
                     (page, host, subtree, int.from_bytes(content, "big", signed=True))
-                    for subtree in dict.fromkeys(parsed.hashes)
+                    for subtree in dict.fromkeys([WHOLE_PAGE, *parsed.hashes])
                 ]
             yield pd.DataFrame(rows, columns=["page", "host", "subtree", "content"])
 
@@ -173,7 +190,8 @@ def page_subtrees(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
 
 
 def extract_text(
-    pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", template_pages: int = TEMPLATE_PAGES
+    pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
+    template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE,
 ) -> DataFrame:
     """Return ``key``, ``url``, ``text`` and ``n_chars`` of every page.
 
@@ -183,10 +201,15 @@ def extract_text(
     URL belongs to the host without a name, and one without a key keeps its
     recurring subtrees. Broken markup is read as far as it goes.
     """
-    subtrees = page_subtrees(pages, key, url, html)
+    folder = job_dir(pages.sparkSession, "page-subtrees")
+    page_subtrees(pages, key, url, html).write.parquet(f"{folder}/subtrees")
+    subtrees = pages.sparkSession.read.parquet(f"{folder}/subtrees")
+    counts = subtrees.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
+    whole = F.col("subtree") == WHOLE_PAGE
+    hosts = counts.where(whole).select("host", F.col("count").alias("pages"))
     template = (
-        subtrees.select("host", "subtree", "content").distinct()
-        .groupBy("host", "subtree").count().where(F.col("count") >= template_pages).drop("count")
+        counts.where(~whole & (F.col("count") >= template_pages)).join(hosts, "host")
+        .where(F.col("count") >= template_share * F.col("pages")).select("host", "subtree")
     )
     found = (
         subtrees.join(template, ["host", "subtree"], "left_semi")

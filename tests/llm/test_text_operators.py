@@ -183,6 +183,19 @@ def test_template_is_removed_and_the_article_kept(spark):
     assert (found[20]["text"], found[20]["n_chars"], found[21]["text"], found[None]["text"]) == ("", 0, "", "odd")
 
 
+def test_what_some_or_most_pages_share_is_not_always_template(spark):
+    box, table = "<div>Read on</div>", "<table><tr><td>Tide table</table>"
+    body = f"<div><p>{'The same long story. ' * 9}<ul><li>with a list</ul></div>"
+    pages = [("few", f"{box}<p>Text number {i}</p>{table if i < 12 else ''}") for i in range(40)]
+    pages += [("article", f"{box}<article><p>Text number {i}</p>{table}</article>") for i in range(12)]
+    pages += [("copies", f"{box}<h1>Text number {i}</h1>{body}") for i in range(12)]
+    rows = [(i, f"http://{host}.example/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Text number 3\nTide table" and found[30] == "Text number 30"
+    assert found[43] == "Text number 3\nTide table"
+    assert found[55] == f"Text number 3\n{('The same long story. ' * 9).strip()}\nwith a list"
+
+
 def test_url_rules(spark):
     cases = [
         ("http://A.Example.ORG/es/1", "block"), ("http://a.example.org/en/1", "block"), ("http://x.org/", "allow"),
