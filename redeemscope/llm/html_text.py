@@ -147,8 +147,7 @@ class Page:
         close(0)
 
     def text(self, template: set[int]) -> str:
-        """Blocks outside the template; only those of the article, if one is marked."""
-        marked = any(in_article for _, _, in_article in self.blocks)
+        """All blocks outside the template; those of an article are never in it."""
         # The outermost recurring subtree around each block decides on it.
         recurring = [
             None if in_article else next((self.hashes[i] for i in inside if self.hashes[i] in template), None)
@@ -160,8 +159,8 @@ class Page:
         most = held.total() / 2
         return "\n".join(
             text
-            for (text, _, in_article), subtree in zip(self.blocks, recurring, strict=True)
-            if in_article >= marked and (subtree is None or held[subtree] > most)
+            for (text, _, _), subtree in zip(self.blocks, recurring, strict=True)
+            if subtree is None or held[subtree] > most
         )
 
 
@@ -233,5 +232,5 @@ def extract_text(
 
 
 def extract_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Article text of every crawled page."""
+    """Main text of every crawled page."""
     return extract_text(read_table(spark, base, "pages"))

@@ -196,6 +196,11 @@ def test_what_some_or_most_pages_share_is_not_always_template(spark):
     assert found[55] == f"Text number 3\n{('The same long story. ' * 9).strip()}\nwith a list"
 
 
+def test_text_around_an_article_stays():
+    teaser = "<h1>Title</h1><div><p>Main text</div><nav>Menu</nav><article class='card'><p>Read this too</article><p>End"
+    assert html_text.Page(teaser).text(set()) == "Title\nMain text\nRead this too\nEnd"
+
+
 def test_url_rules(spark):
     cases = [
         ("http://A.Example.ORG/es/1", "block"), ("http://a.example.org/en/1", "block"), ("http://x.org/", "allow"),
