@@ -5,11 +5,13 @@ letters. A multinomial logistic regression is trained on them with the
 follow-the-regularised-leader update, whose elastic-net penalty leaves most
 weights at exactly zero, and a temperature fitted on rows kept back from
 training turns its scores into probabilities. Document frequencies are counted
-over all training rows; only the regression sees a bounded sample of them.
+over all training rows; only the regression sees a bounded sample of their
+distinct texts.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +26,7 @@ from redeemscope.sources.tables import read_table
 
 UNKNOWN = "und"
 BUCKETS = 32_768
-#: About so many documents of each language train the regression.
+#: At most so many different texts of each language train the regression.
 SAMPLE_PER_LANGUAGE = 500
 #: Every fifth of them fits the temperature instead.
 CALIBRATION_STEP = 5
@@ -77,16 +79,20 @@ def document_frequencies(df: DataFrame, text: str) -> np.ndarray:
 
 
 def labelled_sample(df: DataFrame, text: str, label: str, per_label: int = SAMPLE_PER_LANGUAGE) -> pd.DataFrame:
-    """About ``per_label`` rows of each label, chosen by a hash of the text."""
-    counts = {row["label"]: row["count"] for row in df.groupBy(F.col(label).alias("label")).count().collect()}
-    if not counts:
+    """``per_label`` different texts of each label, or all if there are fewer: those
+    with the smallest hashes, so that copies don't count and a rerun takes the same."""
+    place = F.xxhash64(text)
+    found = df.groupBy(F.col(label).alias("label")).agg(F.count_distinct(place).alias("texts")).collect()
+    if not found:
         return pd.DataFrame({"text": [], "label": []})
-    place = F.pmod(F.xxhash64(text), F.lit(1_000_000)) / 1_000_000
+    # Somewhat more than wanted pass the bound on the hash; the rest is cut exactly.
+    enough = per_label + 6 * math.sqrt(per_label)
     chosen = F.lit(False)
-    for value, count in counts.items():
-        chosen = chosen | ((F.col(label) == value) & (place < per_label / count))
-    rows = df.where(chosen).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    sample = rows.limit(2 * per_label * len(counts)).toPandas()
+    for row in found:
+        bound = min(int(2**64 * min(enough / row["texts"], 1)) - 2**63, 2**63 - 1)
+        chosen = chosen | ((F.col(label) == row["label"]) & (place <= bound))
+    rows = df.where(chosen).select(F.col(text).alias("text"), F.col(label).alias("label"), place.alias("place"))
+    sample = rows.distinct().toPandas().sort_values(["place", "text"]).groupby("label").head(per_label)[["text", "label"]]
     return sample.sort_values(["text", "label"], ignore_index=True).sample(frac=1, random_state=0, ignore_index=True)
 
 

@@ -114,6 +114,15 @@ def test_language_model_on_unseen_texts(spark):
     assert blank.predict("the house") == ("und", 0.0)
 
 
+def test_copies_do_not_crowd_out_training_texts(spark):
+    rows = [("the same text", "en")] * 900 + [(f"text number {i}", "en") for i in range(30)]
+    rows += [("der gleiche Text", "de")] * 900 + [(f"Text Nummer {i}", "de") for i in range(5)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    sample = language_id.labelled_sample(df, "text", "lang", 20)
+    assert sample["text"].is_unique and sample["label"].value_counts().to_dict() == {"en": 20, "de": 6}
+    assert sample.equals(language_id.labelled_sample(df.repartition(5, "text"), "text", "lang", 20))
+
+
 def test_similar_texts_match_all_pairs(documents):
     near = documents.where("doc_id = 9").select(
         (F.col("doc_id") + 100).alias("doc_id"), F.concat("text", F.lit(" end")).alias("text"), "lang", "score"
