@@ -34,10 +34,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
-    classes = ngram_join.similar_texts(docs, "doc_id", "text")
-    first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of similar texts: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so that of rows with the same
+    id and text one stays. Rows without an id come after all others.
+    """
+    folder = job_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    numbered = spark.read.parquet(f"{folder}/rows")
+    classes = ngram_join.similar_texts(numbered, "_row", "text")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (
+        classes.join(numbered.select("_row", "doc_id"), "_row")
+        .groupBy("class_id").agg(F.min(order).alias("first")).select("first._row")
+    )
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

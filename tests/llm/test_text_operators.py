@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from redeemscope.llm import (
     bpe, chat_format, html_text, language_id, lattice_score, ngram_join, packing, quality, url_filter, vector_search,
 )
@@ -123,6 +124,14 @@ def test_copies_do_not_crowd_out_training_texts(spark):
     assert sample.equals(language_id.labelled_sample(df.repartition(5, "text"), "text", "lang", 20))
 
 
+def test_one_document_of_each_group_stays(spark):
+    texts = [f"{word} " * 3 + "is a text of its own" for word in ("river", "valley", "mountain", "harbour")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (9, texts[3]), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_one_of_each(spark, df, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, texts[0]), (7, texts[1]), (5, texts[2]), (5, texts[3]), (None, None)], key=str)
+
+
 def test_similar_texts_match_all_pairs(documents):
     near = documents.where("doc_id = 9").select(
         (F.col("doc_id") + 100).alias("doc_id"), F.concat("text", F.lit(" end")).alias("text"), "lang", "score"
