@@ -35,8 +35,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TO_LOWER = str.maketrans(UPPER, LOWER)
 SPACES = str.maketrans(dict.fromkeys("\t\n\x0b\f\r", " "))
 
-#: Longest piece of the lattice in bytes; every single byte is a piece.
-LONGEST_PIECE = 16
 ROUNDS = 2
 #: Words sent to every task; all others are joined.
 FREQUENT_WORDS = 100_000
@@ -47,13 +45,19 @@ HASH = np.uint64(0x100000001B3)
 
 
 class Lattice:
-    """Pieces of a vocabulary, found by a rolling hash of their bytes."""
+    """Pieces of a vocabulary, found by a rolling hash of their bytes. Only the
+    lengths that pieces have are looked up."""
 
     def __init__(self, pieces: Sequence[bytes]):
-        self.pieces = [piece for piece in dict.fromkeys(pieces) if 0 < len(piece) <= LONGEST_PIECE]
+        self.pieces = [piece for piece in dict.fromkeys(pieces) if piece]
         keys = np.array([self._hash(piece) for piece in self.pieces], np.uint64)
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        lengths = np.array([len(piece) for piece in self.pieces])
+        #: For each length: its factor in the hash, the sorted keys and their pieces.
+        self.by_length = {}
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            own = own[np.argsort(keys[own])]
+            self.by_length[length] = np.uint64(pow(int(HASH), length, 2**64)), keys[own], own
 
     @staticmethod
     def _hash(piece: bytes) -> int:
@@ -63,17 +67,21 @@ class Lattice:
         return value
 
     def _arcs(self, letters: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """For words of one length, the piece between each start and end, or -1."""
+        """For words of one length, the piece between each start and end, or -1,
+        in the order of the ends."""
         arcs = {}
-        width = letters.shape[1]
-        for start in range(width):
-            value = np.zeros(len(letters), np.uint64)
-            for end in range(start + 1, min(width, start + LONGEST_PIECE) + 1):
-                value = value * HASH + letters[:, end - 1]
-                found = np.minimum(np.searchsorted(self.keys, value), len(self.keys) - 1)
-                piece = np.where(self.keys[found] == value, self.order[found], -1)
-                if (piece >= 0).any():
-                    arcs[start, end] = piece
+        rows, width = letters.shape
+        prefixes = np.zeros((width + 1, rows), np.uint64)
+        for end in range(1, width + 1):
+            prefixes[end] = prefixes[end - 1] * HASH + letters[:, end - 1]
+            for length, (factor, keys, pieces) in self.by_length.items():
+                if length > end:
+                    break
+                value = prefixes[end] - prefixes[end - length] * factor
+                found = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
+                known = keys[found] == value
+                if known.any():
+                    arcs[end - length, end] = np.where(known, pieces[found], -1)
         return arcs
 
     def _groups(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,10 +99,8 @@ class Lattice:
         """Log probability of each prefix over all its segmentations."""
         reached = np.full((width + 1, rows), -np.inf)
         reached[0] = 0
-        for end in range(1, width + 1):
-            for start in range(max(0, end - LONGEST_PIECE), end):
-                if (start, end) in arcs:
-                    reached[end] = np.logaddexp(reached[end], reached[start] + scores[arcs[start, end]])
+        for (start, end), piece in arcs.items():
+            reached[end] = np.logaddexp(reached[end], reached[start] + scores[piece])
         return reached
 
     def score(self, words: Sequence[str], scores: np.ndarray) -> np.ndarray:
@@ -113,14 +119,11 @@ class Lattice:
             reached = self._forward(arcs, scores, rows, width)
             left = np.full((width + 1, rows), -np.inf)
             left[width] = 0
-            for start in range(width - 1, -1, -1):
-                for end in range(start + 1, min(width, start + LONGEST_PIECE) + 1):
-                    if (start, end) in arcs:
-                        piece = arcs[start, end]
-                        through = scores[piece] + left[end]
-                        left[start] = np.logaddexp(left[start], through)
-                        share = np.exp(reached[start] + through - reached[width]) * weights[at]
-                        total += np.bincount(np.where(piece < 0, len(self.pieces), piece), share, len(total))
+            for (start, end), piece in reversed(arcs.items()):
+                through = scores[piece] + left[end]
+                left[start] = np.logaddexp(left[start], through)
+                share = np.exp(reached[start] + through - reached[width]) * weights[at]
+                total += np.bincount(np.where(piece < 0, len(self.pieces), piece), share, len(total))
         return total[:-1]
 
 

@@ -171,14 +171,14 @@ def test_bands_reach_the_wanted_recall():
 
 
 def test_lattice_sums_over_all_segmentations():
-    lattice = lattice_score.Lattice([b" ", b"a", b"b", b" a", b"ab", b"aba"])
-    chances = np.append(np.full(6, math.log(1 / 6)), -np.inf)
+    lattice = lattice_score.Lattice([b" ", b"a", b"b", b" a", b"ab", b"aba", b"ab" * 9])
+    chances = np.append(np.full(7, math.log(1 / 7)), -np.inf)
 
     def total(text: bytes) -> float:
-        return 1.0 if not text else sum(total(text[len(p) :]) / 6 for p in lattice.pieces if text.startswith(p))
+        return 1.0 if not text else sum(total(text[len(p) :]) / 7 for p in lattice.pieces if text.startswith(p))
 
-    words = ["a", "ab", "abab", "bb", "abaabab"]
-    assert np.allclose(np.exp(lattice.score(words, chances)), [total(b" " + word.encode()) for word in words])
+    words = ["a", "ab", "abab", "bb", "abaabab", "ab" * 9]
+    assert np.allclose(np.exp(lattice.score(words, chances)), [total(b" " + word.encode()) for word in words], atol=0)
 
 
 def test_scores_of_all_rows(documents):
