@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redeemscope.session import job_dir
 from redeemscope.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -153,17 +154,30 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(lexicon.features(text) @ self.weights[:-1] + self.weights[-1]))))
 
 
-def label_sample(df: DataFrame, text: str, label: Column, per_label: int = SAMPLE_PER_LABEL) -> tuple[DataFrame, dict[int, float]]:
+def label_sample(
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int = SAMPLE_PER_LABEL
+) -> tuple[DataFrame, dict[int, float]]:
     """Different texts with ``label`` 0 or 1, about ``per_label`` of each chosen by their
-    hash, and how many texts each chosen one stands for."""
-    place = F.pmod(F.xxhash64("text"), F.lit(2**30))
-    known = df.select(F.col(text).alias("text"), label.cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
-    sizes = {row["label"]: row["texts"] for row in known.groupBy("label").agg(F.count_distinct(place).alias("texts")).collect()}
+    hash, and how many texts each chosen one stands for.
+
+    Only keys and hashes of the labelled texts are joined and shuffled; the texts
+    themselves are read once more for the chosen keys.
+    """
+    folder = job_dir(docs.sparkSession, "labelled-sample")
+    read = docs.sparkSession.read.parquet
+    texts = docs.where(F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.pmod(F.xxhash64(text), F.lit(2**30)).alias("place"), F.col(text).alias("text")
+    )
+    marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    known = texts.select("key", "place").join(marks, "key")
+    sizes = {row["label"]: row["texts"] for row in known.groupBy("label").agg(F.count_distinct("place").alias("texts")).collect()}
     stands_for = {value: max(1.0, size / per_label) for value, size in sizes.items()}
     chosen = F.lit(False)
     for value, times in stands_for.items():
-        chosen = chosen | ((F.col("label") == value) & (place < int(2**30 / times)))
-    return known.where(chosen).distinct(), stands_for
+        chosen = chosen | ((F.col("label") == value) & (F.col("place") < int(2**30 / times)))
+    known.where(chosen).groupBy("place", "label").agg(F.min("key").alias("key")).write.parquet(f"{folder}/keys")
+    texts.join(read(f"{folder}/keys"), ["key", "place"]).select("text", "label").distinct().write.parquet(f"{folder}/texts")
+    return read(f"{folder}/texts"), stands_for
 
 
 def count_stems(sample: DataFrame) -> DataFrame:
@@ -236,13 +250,15 @@ def fit_weights(features: np.ndarray, labels: np.ndarray, times: np.ndarray, pul
     return weights
 
 
-def fit_toxicity(df: DataFrame, text: str, label: str) -> ToxicityModel:
-    """Learn from rows with a text and a label of 0 or 1.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> ToxicityModel:
+    """Learn from the texts whose key ``labels`` gives a label of 0 or 1.
 
     Without toxic and other texts to learn from, the listed words and expected
     weights stand. Copies of a text count once.
     """
-    sample, stands_for = label_sample(df, text, F.col(label))
+    sample, stands_for = label_sample(docs, labels, key, text, label)
     stems = learn_stems(sample)
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -281,7 +297,7 @@ def score_documents(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document; the labels of one in five are held out of training."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     labels = read_table(spark, base, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id"), "text", "toxic")
+    model = fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     return score_toxicity(docs, "text", model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),

@@ -49,8 +49,8 @@ def labelled_texts(seed: int, count: int) -> list[tuple]:
 def test_stems_are_learned_from_labels(spark):
     schema = "text string, toxic int, toxicity double"
     train = [*labelled_texts(1, 200), (None, 1, 0.5), ("", 0, 0.5), ("no label", None, 0.5), ("odd label", 7, 0.5)]
-    df = spark.createDataFrame(train, schema)
-    model = toxicity.fit_toxicity(df, "text", "toxic")
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(train)], f"id long, {schema}")
+    model = toxicity.fit_toxicity(docs.select("id", "text").unionByName(docs.select("id", "text")), docs, "id")
     assert "grumsh" in model.stems
     assert [stem for stem in model.stems if stem not in toxicity.INSULTS + toxicity.THREATS] == ["grumsh"]
     unseen = spark.createDataFrame([*labelled_texts(2, 80), (None, 0, 0.5), ("", 0, 0.5), ("You idiot!", 1, 0.5)], schema)
@@ -59,8 +59,8 @@ def test_stems_are_learned_from_labels(spark):
 
 
 def test_without_labels_the_listed_words_stand(spark):
-    df = spark.createDataFrame([], "text string, toxic int")
-    model = toxicity.fit_toxicity(df, "text", "toxic")
+    df = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(df, df)
     lexicon = toxicity.Lexicon(model.stems)
     assert model.score(lexicon, "You idiot") > 0.5 > model.score(lexicon, "They said he is not an idiot") > model.score(lexicon, "")
     assert toxicity.score_toxicity(df, "text", model).count() == 0
