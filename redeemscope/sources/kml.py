@@ -10,7 +10,7 @@ or missing value keeps its slot, so positions never shift.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redeemscope.schemas import PLACEMARK_SCHEMA
@@ -33,27 +33,27 @@ XML_OPTIONS = {
 }
 
 
-def placemark_fragments(kml: Column) -> Column:
-    """Array of the XML fragments of a document's placemarks in the KML namespace."""
+def placemark_fragments(kml_exports: DataFrame) -> DataFrame:
+    """One row per placemark in the KML namespace, with its XML text in ``fragment``."""
     bound = rf"""xmlns(?::([\w.-]+))?\s*=\s*["']{KML_NAMESPACE}["']"""
-    prefixes = F.regexp_extract_all(kml, F.lit(bound), F.lit(1))
-    found = F.regexp_extract_all(kml, F.lit(PLACEMARK_PATTERN), F.lit(0))
-    return F.filter(
-        found,
-        lambda item: ~item.startswith("<!")
-        & F.array_contains(prefixes, F.regexp_extract(item, r"^<(?:([\w.-]+):)?", 1)),
+    # The one-row generator keeps both searches out of what runs for each placemark.
+    found = F.struct(
+        F.regexp_extract_all("kml", F.lit(bound), F.lit(1)).alias("prefixes"),
+        F.regexp_extract_all("kml", F.lit(PLACEMARK_PATTERN), F.lit(0)).alias("found"),
     )
+    elements = kml_exports.select("doc_id", "exported_at", F.inline(F.array(found))).select(
+        "doc_id", "exported_at", "prefixes", F.explode("found").alias("fragment")
+    )
+    prefix = F.regexp_extract("fragment", r"^<(?:([\w.-]+):)?", 1)
+    return elements.where(~F.col("fragment").startswith("<!") & F.array_contains("prefixes", prefix)).drop("prefixes")
 
 
 def scan_placemarks(kml_exports: DataFrame) -> DataFrame:
     """One row per placemark of every document: doc_id, exported_at, name,
     data_values (ordered Data values, null when empty or missing; no values for
     a placemark without data)."""
-    fragments = kml_exports.select(
-        "doc_id", "exported_at", F.explode(placemark_fragments(F.col("kml"))).alias("fragment")
-    )
     # The one-row generator keeps later filters from copying the parse.
-    decoded = fragments.select(
+    decoded = placemark_fragments(kml_exports).select(
         "doc_id", "exported_at",
         F.inline(F.array(F.struct(F.from_xml("fragment", PLACEMARK_SCHEMA, XML_OPTIONS).alias("pm")))),
     )
