@@ -13,6 +13,7 @@ would exceed the capacity, the group gets one window more.
 from __future__ import annotations
 
 import heapq
+import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -35,6 +36,9 @@ SMALLEST_BLOCK = 256
 GROUP_WINDOWS = 16
 ROOM = 4
 END_OF_DOCUMENT = 1
+#: The fast library fails on about a million white-space characters in a row; texts with
+#: so many take the slower encoder.
+LONG_SPACE = re.compile(r"\s{100000}")
 #: Sequences that one partition can number.
 NUMBERS = 2**33
 
@@ -108,18 +112,23 @@ def _fast_encoding(name: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=bpe.WORD.pattern, mergeable_ranks=ranks, special_tokens=encoder.special)
 
 
+def encode_text(name: str, text: str) -> np.ndarray:
+    """Ids of one text of any length."""
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        return np.array(next(bpe.task_encoder(name).encode_batch([text])))
+    return _fast_encoding(name).encode_to_numpy(text, allowed_special="all")
+
+
 def document_pieces(df: DataFrame, id_column: str, text: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Cut each text's ids, with the end-of-document id after them, into pieces:
     the row's id, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``."""
     name = bpe.ship_vocabulary(df.sparkSession, tokenizer_dir)
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _fast_encoding(name)
         for frame in frames:
             rows = []
             for key, value in zip(frame["id"].tolist(), frame["text"], strict=True):
-                ids = encoding.encode_to_numpy(value or "", allowed_special="all")
-                ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encode_text(name, value or ""), END_OF_DOCUMENT).astype("<u4")
                 rows += [
                     (key, start, length, zlib.crc32(ids[start : start + length]), len(ids))
                     for start, length in cut(len(ids))

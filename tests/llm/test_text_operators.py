@@ -75,6 +75,15 @@ def test_packing_places_every_token_once(documents, tokenizer):
         assert end <= packing.WINDOW
 
 
+def test_long_white_space_is_packed(spark, tokenizer):
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 150_000
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    rows = sorted(packing.pack_documents(df).collect(), key=lambda row: row["start"])
+    ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+    assert sum(row["length"] for row in rows) == len(ids)
+    assert all(row["ids_crc32"] == zlib.crc32(ids[row["start"] : row["start"] + row["length"]].tobytes()) for row in rows)
+
+
 def test_differencing_adds_windows_when_pieces_do_not_fit():
     windows = packing.fit([1500, 1500, 1000])
     assert sorted(map(sum, ([[1500, 1500, 1000][i] for i in w] for w in windows))) == [1000, 1500, 1500]
