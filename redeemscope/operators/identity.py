@@ -16,7 +16,7 @@ from redeemscope.schemas import HOTEL_KEY
 # ---------------------------------------------------------------------------
 # Nearby properties
 # ---------------------------------------------------------------------------
-def _unit_cell(lon: Column, lat: Column, cell_m: float) -> list[Column]:
+def unit_cell(lon: Column, lat: Column, cell_m: float) -> list[Column]:
     """Cell of a point on a 3-D grid of ``cell_m`` metres laid over the sphere.
 
     Two points within ``cell_m`` metres along the surface are within that
@@ -29,6 +29,13 @@ def _unit_cell(lon: Column, lat: Column, cell_m: float) -> list[Column]:
     return [F.floor(v / F.lit(cell_m)).alias(n) for v, n in zip((x, y, z), ("_cx", "_cy", "_cz"))]
 
 
+def neighbour_cells(cells: DataFrame) -> DataFrame:
+    """Each row once for its own cell and once for each of the 26 around it."""
+    offsets = [F.struct(*(F.lit(d).alias(n) for d, n in zip(o, "xyz", strict=True))) for o in itertools.product((-1, 0, 1), repeat=3)]
+    moved = {f"_c{n}": F.col(f"_c{n}") + F.col(f"_off.{n}") for n in "xyz"}
+    return cells.withColumn("_off", F.explode(F.array(*offsets))).withColumns(moved).drop("_off")
+
+
 def nearby_pairs(left: DataFrame, right: DataFrame, max_m: float, on: list[str]) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows, equal on ``on``, whose points
     (``lon``/``lat`` columns, prefixed ``l_``/``r_`` in the output) lie within
@@ -39,16 +46,8 @@ def nearby_pairs(left: DataFrame, right: DataFrame, max_m: float, on: list[str])
     never all pairs of a chain.
     """
     cell = float(max_m) * 1.001
-    lcells = left.select("*", *_unit_cell(F.col("l_lon"), F.col("l_lat"), cell))
-    offsets = [F.array(*[F.lit(d) for d in o]) for o in itertools.product((-1, 0, 1), repeat=3)]
-    rcells = right.select("*", *_unit_cell(F.col("r_lon"), F.col("r_lat"), cell)).select(
-        "*", F.explode(F.array(*offsets)).alias("_off")
-    ).select(
-        *[c for c in right.columns],
-        (F.col("_cx") + F.col("_off")[0]).alias("_cx"),
-        (F.col("_cy") + F.col("_off")[1]).alias("_cy"),
-        (F.col("_cz") + F.col("_off")[2]).alias("_cz"),
-    )
+    lcells = left.select("*", *unit_cell(F.col("l_lon"), F.col("l_lat"), cell))
+    rcells = neighbour_cells(right.select("*", *unit_cell(F.col("r_lon"), F.col("r_lat"), cell)))
     keys = on + ["_cx", "_cy", "_cz"]
     joined = lcells.join(rcells, on=keys, how="inner")
     dist = haversine_m(F.col("l_lon"), F.col("l_lat"), F.col("r_lon"), F.col("r_lat"))

@@ -72,14 +72,14 @@ def hotel_rate_summary(kept: DataFrame) -> DataFrame:
     )
 
 
-def linked_rates(summary: DataFrame, properties: DataFrame) -> DataFrame:
+def linked_rates(summary: DataFrame, properties: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Attach every catalogue property sharing the hotel key to each summary
-    row; rows without a match keep null property columns."""
+    row, with its ``extra`` columns; rows without a match keep null property columns."""
     props = properties.select(
-        *HOTEL_KEY, *PROPERTY_LINK_COLUMNS, F.col("city").alias("property_city")
+        *HOTEL_KEY, *PROPERTY_LINK_COLUMNS, F.col("city").alias("property_city"), *extra
     )
     return summary.join(props, on=HOTEL_KEY, how="left").select(
-        *REGION_HOTEL_KEY, "num_dates", "avg_min_rate", *PROPERTY_LINK_COLUMNS, "property_city"
+        *REGION_HOTEL_KEY, "num_dates", "avg_min_rate", *PROPERTY_LINK_COLUMNS, "property_city", *extra
     )
 
 

@@ -14,13 +14,17 @@ from redeemscope.functions import phone_key
 from redeemscope.operators import (
     analysis,
     changes,
+    comparisons,
     identity,
     ingest,
+    intervals,
     monitoring,
+    nearby,
     normalize,
     outliers,
     planning,
     quality,
+    seasonal,
     valuation,
 )
 from redeemscope.plans import pipeline as P
@@ -409,3 +413,74 @@ def hotel_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     t = Tables(spark, tables_dir)
     return identity.hotel_identity_clusters(P.normalized_rates(t, distinct=False), P.normalized_properties(t))
+
+
+# ---------------------------------------------------------------------------
+# Estimates and comparisons of value
+# ---------------------------------------------------------------------------
+def predict_missing_rates(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimated rates for the nights no search covered, written as Parquet next to
+    their errors on held-out nights (``errors``: median error of the estimates and of
+    each hotel's plain mean)."""
+    out = output_dir or job_dir(spark, "missing_rates")
+    P.cheapest_nightly_rate(Tables(spark, tables_dir)).write.parquet(f"{out}/minima")
+    minima = spark.read.parquet(f"{out}/minima")
+    seasonal.predict_missing_rates(minima).write.parquet(f"{out}/rates")
+    predicted = spark.read.parquet(f"{out}/rates")
+    seasonal.prediction_errors(predicted, minima).write.parquet(f"{out}/errors")
+    return predicted
+
+
+def value_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redemption value of each property with its 95% bootstrap interval."""
+    t = Tables(spark, tables_dir)
+    return intervals.value_intervals(P.valued_hotels(t), P.kept_nightly_rates(t))
+
+
+def better_value_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each valued property the closest one in its region where points buy more."""
+    t = Tables(spark, tables_dir)
+    valued = valuation.exclude_hotels(P.valued_hotels(t, ("lon", "lat")), t.excluded_hotels)
+    return nearby.better_value_nearby(valued.dropna(subset=["hotel_id", "lon", "lat"]))
+
+
+def monthly_value_by_property(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cents per point of each property and check-in month, best month first in rank."""
+    t = Tables(spark, tables_dir)
+    return comparisons.monthly_value_by_property(P.kept_nightly_rates(t), P.normalized_properties(t))
+
+
+def award_repricing_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value before and after each change of a property's standard award price."""
+    t = Tables(spark, tables_dir)
+    return comparisons.award_repricing_impact(P.properties(t), valuation.average_nightly_rate(P.kept_nightly_rates(t)))
+
+
+def value_changes_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hotel's value by the earlier rate export and by the newly landed responses."""
+    t = Tables(spark, tables_dir)
+    landed = normalize.normalize_rates(
+        ingest.flatten_offers(t.offer_responses).where(ingest.is_eligible_rate()), t.search_regions, t.currency_rates
+    )
+    kept = outliers.kept_nightly_rates(outliers.cheapest_nightly_rate(landed))
+    later = valuation.valued_hotels(valuation.linked_rates(valuation.hotel_rate_summary(kept), P.normalized_properties(t)))
+    return comparisons.value_changes(P.valued_hotels(t), later)
+
+
+def best_stay_per_property(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best consecutive nights of each property for stays of 2 to 7 nights."""
+    t = Tables(spark, tables_dir)
+    return comparisons.best_stay_per_property(P.kept_nightly_rates(t), P.normalized_properties(t))
+
+
+def best_choice_hotels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hotels of each region that no other beats on value, points price and rating."""
+    t = Tables(spark, tables_dir)
+    return comparisons.best_choice_hotels(P.valued_hotels(t, ("rating",)), t.excluded_hotels)
+
+
+def value_when_fetched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each collected price valued at the award price in force when it was fetched."""
+    t = Tables(spark, tables_dir)
+    offers = ingest.flatten_offers(t.offer_responses, carry=("fetched_at",)).where(ingest.is_eligible_rate())
+    return comparisons.value_when_fetched(normalize.normalize_rates(offers, t.search_regions, t.currency_rates), P.properties(t))

@@ -41,12 +41,12 @@ def normalized_properties(t: Tables) -> DataFrame:
     return normalize.normalized_properties(current_properties(t))
 
 
-def linked_rates(t: Tables) -> DataFrame:
-    return valuation.linked_rates(hotel_rate_summary(t), normalized_properties(t))
+def linked_rates(t: Tables, extra: tuple[str, ...] = ()) -> DataFrame:
+    return valuation.linked_rates(hotel_rate_summary(t), normalized_properties(t), extra)
 
 
-def valued_hotels(t: Tables) -> DataFrame:
-    return valuation.valued_hotels(linked_rates(t))
+def valued_hotels(t: Tables, extra: tuple[str, ...] = ()) -> DataFrame:
+    return valuation.valued_hotels(linked_rates(t, extra))
 
 
 def redemption_report(t: Tables) -> DataFrame:

@@ -655,3 +655,124 @@ GROUP BY ALL"""
 STREAM_ERROR_COUNTS_HOURLY_SQL = f"""WITH {RESPONSES_CTES}
 SELECT date_trunc('hour', fetched_at) AS window_start, status, count(DISTINCT response_id) AS responses
 FROM scanned_all GROUP BY ALL"""
+
+STREAM_REJECTS_BY_REASON_SQL = f"""WITH {RESPONSES_CTES}
+SELECT search_code, reason, count(DISTINCT response_id) AS responses FROM rejected GROUP BY ALL"""
+
+_PRICED_PROPERTIES = """priced AS (
+  SELECT DISTINCT hotel_id, chain_code, phone_key, standard_points FROM nprops WHERE standard_points > 0
+)"""
+MONTHLY_VALUE_BY_PROPERTY_SQL = f"""{_ALL}, {_PRICED_PROPERTIES},
+trend AS ({MONTHLY_RATE_TREND_SQL}),
+valued_months AS (
+  SELECT p.*, t.check_in_month, t.nights, t.avg_rate, {_cents_per_point('t.avg_rate', 'p.standard_points')} AS value
+  FROM priced p JOIN trend t USING (chain_code, phone_key)
+)
+SELECT *, 1 + (SELECT count(*) FROM valued_months o WHERE o.hotel_id IS NOT DISTINCT FROM m.hotel_id
+  AND o.chain_code = m.chain_code AND o.phone_key = m.phone_key AND o.standard_points = m.standard_points
+  AND o.value > m.value) AS month_rank
+FROM valued_months m"""
+
+AWARD_REPRICING_IMPACT_SQL = f"""{_ALL},
+listed AS (
+  SELECT DISTINCT hotel_id, exported_at, chain_code, {PHONE_KEY_SQL.replace('{p}', 'phone_number')} AS phone_key, standard_points
+  FROM properties WHERE hotel_id IS NOT NULL AND chain_code IS NOT NULL AND phone_number IS NOT NULL AND standard_points > 0
+),
+single AS (SELECT * FROM listed QUALIFY count(*) OVER (PARTITION BY hotel_id, exported_at) = 1),
+changed AS (
+  SELECT n.*, o.standard_points AS old_points FROM single n JOIN single o ON o.hotel_id = n.hotel_id AND o.exported_at =
+    (SELECT max(exported_at) FROM single b WHERE b.hotel_id = n.hotel_id AND b.exported_at < n.exported_at)
+  WHERE o.standard_points <> n.standard_points
+),
+priced AS (
+  SELECT c.*, a.avg_min_rate, {_cents_per_point('a.avg_min_rate', 'c.old_points')} AS value_before,
+         {_cents_per_point('a.avg_min_rate', 'c.standard_points')} AS value_after
+  FROM changed c LEFT JOIN averages a USING (chain_code, phone_key)
+)
+SELECT hotel_id, exported_at, chain_code, phone_key, old_points, standard_points AS new_points, avg_min_rate,
+       value_before, value_after, round(value_after - value_before, 2) AS value_change
+FROM priced"""
+
+_LANDED_RATES = RATES_CTES.replace("FROM rate_quotes", "FROM built_rates")
+VALUE_CHANGES_BETWEEN_RUNS_SQL = f"""WITH earlier AS (
+  SELECT DISTINCT search_city, hotel_id, chain_code, phone_key, standard_points, value FROM ({VALUED_HOTELS_SQL})
+),
+later AS (
+  SELECT DISTINCT search_city, hotel_id, chain_code, phone_key, standard_points, value FROM (
+    WITH {RESPONSES_CTES}, {_LANDED_RATES},{PROPERTIES_CTES},{VALUATION_CTES} SELECT * FROM valued)
+)
+SELECT coalesce(e.search_city, l.search_city) AS search_city, coalesce(e.hotel_id, l.hotel_id) AS hotel_id,
+       coalesce(e.chain_code, l.chain_code) AS chain_code, coalesce(e.phone_key, l.phone_key) AS phone_key,
+       coalesce(e.standard_points, l.standard_points) AS standard_points,
+       e.value AS earlier_value, l.value AS later_value, round(l.value - e.value, 2) AS value_change
+FROM earlier e FULL JOIN later l ON e.search_city = l.search_city AND e.hotel_id IS NOT DISTINCT FROM l.hotel_id
+  AND e.chain_code = l.chain_code AND e.phone_key = l.phone_key AND e.standard_points = l.standard_points"""
+
+BEST_STAY_PER_PROPERTY_SQL = f"""{_ALL}, {_PRICED_PROPERTIES},
+night AS (
+  SELECT chain_code, phone_key, check_in_date, min(min_total) AS price FROM kept WHERE min_total IS NOT NULL GROUP BY ALL
+),
+stays AS (
+  SELECT f.chain_code, f.phone_key, f.check_in_date AS first_night, k.nights, sum(n.price) AS total
+  FROM night f, (SELECT unnest([2, 3, 4, 5, 6, 7]) AS nights) k, night n
+  WHERE n.chain_code = f.chain_code AND n.phone_key = f.phone_key
+    AND n.check_in_date BETWEEN f.check_in_date AND f.check_in_date + CAST(k.nights - 1 AS INTEGER)
+  GROUP BY ALL HAVING count(*) = k.nights
+),
+best AS (
+  SELECT * FROM stays QUALIFY row_number() OVER (PARTITION BY chain_code, phone_key, nights ORDER BY total DESC, first_night) = 1
+)
+SELECT p.*, b.nights, b.first_night, CAST(b.total AS DECIMAL(18,4)) AS stay_total,
+       {_cents_per_point('b.total', '(b.nights * p.standard_points)')} AS stay_value
+FROM priced p JOIN best b USING (chain_code, phone_key)"""
+
+_LINKED_PLACES = """JOIN nprops p ON v.chain_code = p.chain_code AND v.phone_key = p.phone_key
+    AND v.hotel_id IS NOT DISTINCT FROM p.hotel_id AND v.name IS NOT DISTINCT FROM p.name
+    AND v.standard_points = p.standard_points AND v.brand IS NOT DISTINCT FROM p.brand
+    AND v.property_city IS NOT DISTINCT FROM p.city
+  WHERE v.name IS NULL OR v.name NOT IN (SELECT name FROM excluded_hotels)"""
+BEST_CHOICE_HOTELS_SQL = f"""{_ALL},
+choices AS (
+  SELECT DISTINCT * FROM (
+    SELECT v.search_city, v.hotel_id, v.value, v.standard_points, TRY_CAST(trim(p.rating) AS DOUBLE) AS rating
+    FROM valued v {_LINKED_PLACES}) WHERE rating IS NOT NULL
+)
+SELECT * FROM choices c WHERE NOT EXISTS (
+  SELECT 1 FROM choices o WHERE o.search_city = c.search_city AND o.value >= c.value
+    AND o.standard_points <= c.standard_points AND o.rating >= c.rating
+    AND (o.value > c.value OR o.standard_points < c.standard_points OR o.rating > c.rating))"""
+
+BETTER_VALUE_NEARBY_SQL = f"""{_ALL},
+places AS (
+  SELECT DISTINCT * FROM (SELECT v.search_city, v.hotel_id, p.lon, p.lat, v.value FROM valued v {_LINKED_PLACES})
+  WHERE hotel_id IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+),
+pairs AS (
+  SELECT a.*, b.hotel_id AS better_hotel_id, b.value AS better_value,
+         CASE WHEN b.value IS NOT NULL THEN 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) END AS distance_m
+  FROM places a LEFT JOIN places b ON a.search_city = b.search_city AND b.value > a.value AND a.hotel_id <> b.hotel_id
+)
+SELECT * FROM pairs QUALIFY row_number() OVER (
+  PARTITION BY search_city, hotel_id, lon, lat, value ORDER BY distance_m, better_value DESC, better_hotel_id) = 1"""
+
+VALUE_WHEN_FETCHED_SQL = f"""WITH {RESPONSES_CTES},{PROPERTIES_CTES},
+prices AS (
+  SELECT f.response_id, s.fetched_at, f.chain_code, {PHONE_KEY_SQL.replace('{p}', 'f.phone_number')} AS phone_key,
+         f.check_in_date, min(CAST(f.total * COALESCE(c.usd_per_unit, 1) AS DECIMAL(18,4))) AS min_total
+  FROM flat f JOIN (SELECT DISTINCT response_id, fetched_at FROM offer_responses) s USING (response_id)
+  LEFT JOIN currency_rates c ON f.currency = c.currency
+  WHERE f.rate_type = 'Flexible Rate' AND f.country IN ('US', 'CA') AND f.total IS NOT NULL AND f.chain_code IS NOT NULL
+    AND f.phone_number IS NOT NULL AND f.check_in_date IS NOT NULL
+  GROUP BY ALL
+),
+catalogue AS (
+  SELECT DISTINCT t.fetched_at, p.hotel_id, p.exported_at, p.chain_code, p.standard_points,
+         {PHONE_KEY_SQL.replace('{p}', 'p.phone_number')} AS phone_key
+  FROM (SELECT DISTINCT fetched_at FROM prices) t JOIN properties p ON p.exported_at <= t.fetched_at
+  WHERE p.phone_number IS NOT NULL AND p.standard_points > 0 AND (p.hotel_id IS NULL OR p.exported_at =
+    (SELECT max(q.exported_at) FROM properties q WHERE q.hotel_id = p.hotel_id AND q.exported_at <= t.fetched_at))
+)
+SELECT r.response_id, r.fetched_at, r.chain_code, r.phone_key, r.check_in_date, r.min_total, k.hotel_id, k.exported_at,
+       k.standard_points, {_cents_per_point('r.min_total', 'k.standard_points')} AS fetch_value
+FROM prices r JOIN catalogue k USING (fetched_at, chain_code, phone_key)"""

@@ -68,6 +68,13 @@ CASES = [
     ("property_changes", R.PROPERTY_CHANGES_SQL),
     ("geo_link_candidates", R.GEO_LINK_CANDIDATES_SQL),
     ("hotel_identity_clusters", R.HOTEL_IDENTITY_CLUSTERS_SQL),
+    ("monthly_value_by_property", R.MONTHLY_VALUE_BY_PROPERTY_SQL),
+    ("award_repricing_impact", R.AWARD_REPRICING_IMPACT_SQL),
+    ("value_changes_between_runs", R.VALUE_CHANGES_BETWEEN_RUNS_SQL),
+    ("best_stay_per_property", R.BEST_STAY_PER_PROPERTY_SQL),
+    ("best_choice_hotels", R.BEST_CHOICE_HOTELS_SQL),
+    ("better_value_nearby", R.BETTER_VALUE_NEARBY_SQL),
+    ("value_when_fetched", R.VALUE_WHEN_FETCHED_SQL),
 ]
 
 
