@@ -20,6 +20,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -32,12 +33,12 @@ from redeemscope.session import job_dir
 from redeemscope.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TO_LOWER = str.maketrans(UPPER, LOWER)
-SPACES = str.maketrans(dict.fromkeys("\t\n\x0b\f\r", " "))
 
 ROUNDS = 2
-#: Words sent to every task; all others are joined.
-FREQUENT_WORDS = 100_000
+#: Words sent to every task, and their greatest length; all others are joined.
+FREQUENT_WORDS, FREQUENT_LENGTH = 200_000, 64
+#: Bytes from which a word is scored by itself instead of with others of its length.
+LONG_WORD = 256
 #: Added to each piece's expected count.
 SMOOTHING = 0.01
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -107,12 +108,48 @@ class Lattice:
         """Log probability of each word; ``scores`` ends with -inf for "no piece"."""
         out = np.zeros(len(words))
         for at, letters in self._groups(words):
-            out[at] = self._forward(self._arcs(letters), scores, *letters.shape)[-1]
+            if letters.shape[1] >= LONG_WORD:
+                out[at] = [self._score_long(word, scores) for word in letters]
+            else:
+                out[at] = self._forward(self._arcs(letters), scores, *letters.shape)[-1]
         return out
 
+    def _score_long(self, letters: np.ndarray, scores: np.ndarray) -> float:
+        """The same for one long word, such as a text in a script without spaces.
+
+        The pieces at all places are looked up at once; only the sums go letter by
+        letter."""
+        width = len(letters)
+        prefixes = [0]
+        for letter in letters.tolist():
+            prefixes.append((prefixes[-1] * int(HASH) + letter) & 0xFFFFFFFFFFFFFFFF)
+        prefixes = np.array(prefixes, np.uint64)
+        starts, ends, chances = [], [], []
+        for length, (factor, keys, pieces) in self.by_length.items():
+            value = prefixes[length:] - prefixes[: max(width + 1 - length, 0)] * factor
+            found = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
+            at = np.flatnonzero(keys[found] == value)
+            starts.append(at)
+            ends.append(at + length)
+            chances.append(scores[pieces[found[at]]])
+        starts, ends, chances = map(np.concatenate, (starts, ends, chances))
+        order = np.argsort(ends, kind="stable")
+        first = np.searchsorted(ends[order], np.arange(width + 2)).tolist()
+        starts, chances = starts[order].tolist(), chances[order].tolist()
+        reached = [0.0]
+        for end in range(1, width + 1):
+            ways = [reached[starts[i]] + chances[i] for i in range(first[end], first[end + 1])]
+            most = max(ways, default=-math.inf)
+            reached.append(most + math.log(sum(math.exp(way - most) for way in ways)) if most > -math.inf else most)
+        return reached[-1]
+
     def expected_counts(self, words: Sequence[str], weights: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """How often each piece is used in the words, over all segmentations."""
+        """How often each piece is used in the words, over all segmentations. Words
+        too long to be scored with others are read in parts, as words of their own."""
         total = np.zeros(len(self.pieces) + 1)
+        if any(len(word) > LONG_WORD for word in words):
+            parts = [[word[i : i + LONG_WORD] for i in range(0, len(word), LONG_WORD)] for word in words]
+            words, weights = list(chain(*parts)), np.repeat(weights, list(map(len, parts)))
         for at, letters in self._groups(words):
             rows, width = letters.shape
             arcs = self._arcs(letters)
@@ -214,50 +251,56 @@ def score_texts(df: DataFrame, key: str, text: str, learns: Column, tokenizer_di
 
     counts.mapInPandas(score_words, "word string, count long, score double").write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
-    frequent = scored.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
-    table = {row["word"]: (row["count"], row["score"]) for row in frequent.toLocalIterator()}
-    shared_table = spark.sparkContext.broadcast(table)
+    frequent = scored.where(F.length("word") <= FREQUENT_LENGTH).orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS)
+    rows = [(row["word"].encode("utf-8", "surrogatepass"), row["count"], row["score"]) for row in frequent.toLocalIterator()]
+    used = np.array([count for _, count, _ in rows], float)
+    shared_table = spark.sparkContext.broadcast((
+        {word: i for i, (word, _, _) in enumerate(rows)}, used > 0, np.log10(used + 1) - unseen, np.array([score for _, _, score in rows]),
+    ))
     end_score, end_base = float(mix(scores[-2], ends)), math.log10(ends + 1) - unseen
 
     def per_text(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row of sums over frequent words for each text, and one row for each
-        other word in it."""
-        known = shared_table.value
+        other word in it, with the times it is there."""
+        index, is_known, bases, word_scores = shared_table.value
         for frame in frames:
-            texts, rest = [], []
-            for key, value in zip(frame["key"].tolist(), frame["text"], strict=True):
-                value = value or ""
-                found = Counter(filter(None, value.translate(TO_LOWER).translate(SPACES).split(" ")))
-                total, seen, base, score = 1, int(ends > 0), end_base, end_score
-                digest = hash_text(value)
-                for word, times in found.items():
-                    total += times
-                    if word in known:
-                        count, word_score = known[word]
-                        seen += times * (count > 0)
-                        base += times * (math.log10(count + 1) - unseen)
-                        score += times * word_score
-                    else:
-                        rest.append((key, digest, word, times))
-                texts.append((key, digest, None, 0, 1, total, seen, base, score))
-            names = ["key", "digest", "word", "times", "copies", "n_tokens", "n_known", "base_score", "score"]
-            others = pd.DataFrame(rest, columns=names[:4]).assign(copies=0, n_tokens=0, n_known=0, base_score=0.0, score=0.0)
-            yield pd.concat([pd.DataFrame(texts, columns=names), others], ignore_index=True) if rest else pd.DataFrame(texts, columns=names)
+            for first, last in bpe.text_batches(frame["text"].tolist()):
+                part = frame.iloc[first:last]
+                # In bytes, only A to Z have a lower case and only ASCII spaces divide words.
+                split = [(text or "").encode("utf-8", "surrogatepass").lower().split() for text in part["text"]]
+                lengths = np.fromiter(map(len, split), np.int64, len(split))
+                words = list(chain.from_iterable(split))
+                text_of = np.repeat(np.arange(len(split)), lengths)
+                at = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
+                here, found = text_of[at >= 0], at[at >= 0]
+                others = np.flatnonzero(at < 0)
+                rest = Counter(zip(text_of[others].tolist(), map(words.__getitem__, others.tolist()), strict=True))
+                rows = np.append(np.arange(len(split)), np.fromiter((text for text, _ in rest), np.int64, len(rest)))
+
+                def sums(values: np.ndarray, start: float) -> np.ndarray:
+                    return np.append(np.bincount(here, values[found], len(split)) + start, np.zeros(len(rest)))
+
+                yield pd.DataFrame({
+                    "key": part["key"].to_numpy()[rows], "digest": part["digest"].to_numpy()[rows],
+                    "word": [None] * len(split) + [word for _, word in rest],
+                    "times": np.append(lengths + 1, np.fromiter(rest.values(), np.int64, len(rest))),
+                    "n_known": sums(is_known, ends > 0).astype(np.int64), "base_score": sums(bases, end_base),
+                    "score": sums(word_scores, end_score),
+                })
 
     kind = df.schema[key].dataType.simpleString()
-    sums = df.select(df[key].alias("key"), df[text].alias("text")).mapInPandas(
-        per_text,
-        f"key {kind}, digest long, word string, times long, copies long, n_tokens long, n_known long, "
-        "base_score double, score double",
-    )
+    sums = df.select(df[key].alias("key"), F.coalesce(F.xxhash64(text), F.lit(0)).alias("digest"), df[text].alias("text")).mapInPandas(
+        per_text, f"key {kind}, digest long, word binary, times long, n_known long, base_score double, score double"
+    ).withColumn("word", F.col("word").cast("string"))
     # Rows without a word get a key of their own, so that they don't meet in one task.
     joined = sums.withColumn("place", F.coalesce("word", F.concat(F.lit(" "), F.col("digest").cast("string")))).join(
         scored.select(F.col("word").alias("place"), F.col("count"), F.col("score").alias("word_score")), "place", "left"
     )
-    times, found = F.col("times"), F.coalesce("count", F.lit(0))
+    is_text = F.col("word").isNull()
+    times, found = F.when(is_text, 0).otherwise(F.col("times")), F.coalesce("count", F.lit(0))
     summed = joined.groupBy("key", "digest").agg(
-        F.sum("copies").alias("copies"),
-        F.sum("n_tokens").alias("n_tokens"),
+        F.count_if(is_text).alias("copies"),
+        F.sum(F.when(is_text, F.col("times"))).alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(found > 0, times).otherwise(0)).alias("n_known"),
         F.sum(F.col("base_score") + times * (F.log10(found + 1) - unseen)).alias("base_score"),
         F.sum(F.col("score") + times * F.coalesce("word_score", F.lit(0.0))).alias("score"),
@@ -272,11 +315,6 @@ def score_texts(df: DataFrame, key: str, text: str, learns: Column, tokenizer_di
     )
 
 
-def hash_text(text: str) -> int:
-    """Tells rows with the same key but different texts apart."""
-    return int(pd.util.hash_array(np.array([text], object))[0].astype(np.int64))
-
-
 def fold(key: Column) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % FOLDS
 

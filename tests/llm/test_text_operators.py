@@ -7,7 +7,9 @@ import math
 import os
 import random
 import re
+import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -190,6 +192,54 @@ def test_lattice_sums_over_all_segmentations():
     assert np.allclose(np.exp(lattice.score(words, chances)), [total(b" " + word.encode()) for word in words], atol=0)
 
 
+def test_long_words_score_like_short_ones(monkeypatch):
+    rng = random.Random(6)
+    pieces = [bytes([b]) for b in b" abc"] + [b" a", b"ab", b"abc", b"cab", b"bcabca"]
+    lattice = lattice_score.Lattice(pieces)
+    chances = np.append(np.log(np.full(len(pieces), 1 / len(pieces))), -np.inf)
+    words = ["".join(rng.choices("abc", k=length)) for length in (1, 3, 40, 200)] + ["xyz"]
+    want = lattice.score(words, chances)
+    monkeypatch.setattr(lattice_score, "LONG_WORD", 1)
+    assert np.allclose(lattice.score(words, chances), want)
+    start = time.perf_counter()
+    assert math.isfinite(lattice.score(["abc" * 5_400], chances)[0])
+    assert time.perf_counter() - start < 1
+
+
+def test_base_score_and_known_words_match_a_plain_count(documents):
+    rows = [(row["doc_id"], row["text"]) for row in documents.collect()]
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = {key: WORD.findall((text or "").translate(lower)) for key, text in rows}
+    learned = [key for key, _ in rows if key != 9]
+    counts = Counter(word for key in learned for word in split[key])
+    counts[None] = len(learned)  # the end of a text
+    total, kinds = counts.total(), len(counts)
+    scored = lattice_score.score_texts(documents, "doc_id", "text", F.col("doc_id") != 9).collect()
+    assert sorted(row["doc_id"] for row in scored) == sorted(key for key, _ in rows)
+    for row in scored:
+        tokens = [*split[row["doc_id"]], None]
+        base = sum(math.log10((counts[token] + 1) / (total + kinds + 1)) for token in tokens)
+        assert row["n_known"] == sum(counts[token] > 0 for token in tokens) and row["train_tokens"] == total
+        assert math.isclose(row["base_score"], base, rel_tol=1e-9)
+
+
+def test_unseen_texts_score_higher_than_by_their_letters(spark):
+    """Both models give every string a probability, so they compare like for like."""
+    rng = random.Random(11)
+    stems = ["".join(rng.choices("aeioklmnrst", k=rng.randrange(3, 8))) for _ in range(300)]
+
+    def text() -> str:
+        return " ".join(rng.choice(stems) + rng.choice(("", "ing", "ed", "s")) for _ in range(80))
+
+    rows = [(i, text()) for i in range(140)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = {r["doc_id"]: r["score"] for r in lattice_score.score_texts(df, "doc_id", "text", F.col("doc_id") < 100).collect()}
+    letters = Counter("".join(text + "\n" for _, text in rows[:100]))
+    for key, unseen in rows[100:]:
+        by_letters = sum(math.log10(letters[sign] / letters.total()) for sign in unseen + "\n")
+        assert scored[key] > 0.6 * by_letters
+
+
 def test_scores_of_all_rows(documents):
     scored = lattice_score.score_texts(documents, "doc_id", "text", F.col("doc_id") != 9).collect()
     assert len(scored) == documents.count()
