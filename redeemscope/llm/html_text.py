@@ -1,13 +1,16 @@
 """Main text of web pages, with the site's template removed.
 
 What recurs across most pages of one host is template, not article. Each page's
-container elements (``div``, ``ul``, ``nav``, ``footer``, ...) are hashed with all
-they hold, Spark counts on how many different pages of the host each hash
-occurs, and the recurring subtrees are deleted, unless they lie in an
-``article`` or hold most of a page's text. Elements whose tag or class
-names them as furniture (menus, adverts, forms, comments, ...) go as well, also
-where a site shows each only once. Paragraphs and headings are never template by
-themselves, because articles share passages.
+container elements (``div``, ``ul``, ``nav``, ``footer``, ...) are hashed by the
+markup in them, Spark counts on how many different pages of the host each hash
+occurs, and the recurring subtrees are deleted, unless they lie in an ``article``
+or hold most of a page's text. The words of menus, adverts and footers change from
+page to page, so they are left out of the hash. Those of paragraphs and headings
+count: a subtree with an article's text is template only if all pages show the same
+text. Repeated neighbours, such as the items of a menu, count once.
+
+Elements whose tag or class names them as furniture (menus, adverts, forms,
+comments, ...) go as well, for sites of which only one page is known.
 """
 
 from __future__ import annotations
@@ -26,9 +29,8 @@ from redeemscope.llm.url_filter import url_host
 from redeemscope.session import job_dir
 from redeemscope.sources.tables import read_table
 
-#: A subtree on at least so many different pages of a host, and on at least this
-#: share of them, is template.
-TEMPLATE_PAGES = 10
+#: A subtree on several different pages of a host, and on at least this share of
+#: them, is template.
 TEMPLATE_SHARE = 0.5
 #: Stands for the whole page among the subtrees, to count a host's pages.
 WHOLE_PAGE = 0
@@ -44,6 +46,8 @@ BLOCKS = CONTAINERS | frozenset(
     "address article blockquote body caption center dd dl dt figcaption h1 h2 h3 h4 h5 h6 head hr html "
     "legend li main p pre summary tbody tfoot thead tr".split()
 )
+#: Elements whose words tell subtrees apart.
+PROSE = frozenset("blockquote dd figcaption h1 h2 h3 h4 h5 h6 p pre td th".split())
 CELLS = frozenset(("br", "td", "th"))
 #: Blocks that a new block of the named kinds closes, as their end tag is optional.
 CLOSED_BY_NEXT = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)}
@@ -58,46 +62,74 @@ FURNITURE_NAMES = frozenset(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _names(attributes: str) -> list[str]:
+    """Lower-case class names, id and role of an element."""
+    if "=" not in attributes:
+        return []
+    return [name for found in NAMED.finditer(attributes) for name in (found[1] or found[2] or found[3] or "").lower().split()]
+
+
+def _is_furniture(tag: str, attributes: str, names: list[str], in_article: bool) -> bool:
     if tag in FURNITURE_TAGS or (tag == "header" and not in_article):
         return True
-    if not attributes.strip() or tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main"):
         return False
     if re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes):
         return True
-    for found in NAMED.finditer(attributes):
-        for name in (found[1] or found[2] or found[3] or "").lower().split():
-            parts = re.split("[-_]+", name)
-            if not {"has", "with", "no"} & set(parts) and {parts[0], parts[-1]} & FURNITURE_NAMES:
-                return True
+    for name in names:
+        # Part of a name is enough for a container; an article or a paragraph may be about
+        # "share-prices".
+        parts = re.split("[-_]+", name) if tag in CONTAINERS else [name]
+        if not {"has", "with", "no"} & set(parts) and {parts[0], parts[-1]} & FURNITURE_NAMES:
+            return True
     return False
 
 
+class _Element:
+    """An open element: what its hash is made of, and where it belongs."""
+
+    __slots__ = ("tag", "dropped", "in_article", "prose", "container", "parts")
+
+    def __init__(self, tag: str, dropped: bool, in_article: bool, prose: bool, container: int, parts: list):
+        self.tag, self.dropped, self.in_article, self.prose = tag, dropped, in_article, prose
+        self.container, self.parts = container, parts
+
+    def add(self, part) -> None:
+        """Add a tag, text or child's hash, unless it repeats the one before."""
+        if self.parts[-1] != part:
+            self.parts.append(part)
+
+
 class Page:
-    """Text blocks of one page and the hashes of the containers around them."""
+    """Text blocks of one page and the containers around them.
+
+    The work grows with the length of the page, however deep its elements nest."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, tuple[int, ...], bool]] = []
+        #: Text, innermost container (or -1) and whether it lies in an article.
+        self.blocks: list[tuple[str, int, bool]] = []
+        #: Of each container, its hash and the container around it (or -1).
         self.hashes: list[int] = []
-        # Open elements: tag, furniture, article, container number, first trace entry.
-        stack: list[tuple[str, bool, bool, int, int]] = []
-        trace: list[str] = []
+        self.parents: list[int] = []
+        stack = [_Element("", False, False, False, -1, [""])]
+        opened: Counter[str] = Counter()
         words: list[str] = []
         at = 0
 
         def end_block() -> None:
             text = " ".join("".join(words).split())
             words.clear()
-            if text and not (stack and stack[-1][1]):
-                inside = tuple(entry[3] for entry in stack if entry[3] >= 0)
-                self.blocks.append((text, inside, bool(stack) and stack[-1][2]))
+            if text and not stack[-1].dropped:
+                self.blocks.append((text, stack[-1].container, stack[-1].in_article))
 
-        def close(depth: int) -> None:
-            while len(stack) > depth:
-                _, _, _, number, first = stack.pop()
-                if number >= 0:
-                    held = "\0".join(trace[first:]).encode("utf-8", "replace")
-                    self.hashes[number] = int.from_bytes(blake2b(held, digest_size=8).digest(), "big", signed=True)
+        def close() -> None:
+            element = stack.pop()
+            opened[element.tag] -= 1
+            held = "\0".join(map(str, element.parts)).encode("utf-8", "replace")
+            found = int.from_bytes(blake2b(held, digest_size=8).digest(), "big", signed=True)
+            stack[-1].add(found)
+            if element.tag in CONTAINERS:
+                self.hashes[element.container] = found
 
         while True:
             found = MARKUP.search(source, at)
@@ -105,14 +137,14 @@ class Page:
             if text:
                 text = entities.unescape(text) if "&" in text else text
                 words.append(text)
-                trace.append(text)
+                if stack[-1].prose and text.strip():
+                    stack[-1].add(" ".join(text.split()))
             if not found:
                 break
             at = found.end()
             if not found[2]:
                 continue
             tag = found[2].lower()
-            trace.append(found[1] + tag)
             if tag in RAW:
                 if not found[1] and not found[3].endswith("/"):
                     end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(source, at)
@@ -120,39 +152,53 @@ class Page:
                 continue
             if tag in CELLS:
                 words.append(" ")
+                stack[-1].add(tag)
                 continue
             if found[1]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-                if tag in BLOCKS or (depth is not None and stack[depth][1]):
+                if tag in BLOCKS:
                     end_block()
-                if depth is not None:
-                    close(depth)
+                if opened[tag]:
+                    last = next(element for element in reversed(stack) if element.tag == tag)
+                    if last.dropped:
+                        end_block()
+                    while stack[-1] is not last:
+                        close()
+                    close()
                 continue
-            parent = stack[-1] if stack else ("", False, False, -1, 0)
-            drops = _is_furniture(tag, found[3], parent[2])
+            names = _names(found[3])
+            drops = _is_furniture(tag, found[3], names, stack[-1].in_article)
             if tag not in BLOCKS and not drops:
+                stack[-1].add(tag)
                 continue
             end_block()
-            if stack and (stack[-1][0] == "p" and tag in BLOCKS or tag in CLOSED_BY_NEXT.get(stack[-1][0], ())):
-                close(len(stack) - 1)
-                parent = stack[-1] if stack else ("", False, False, -1, 0)
+            if stack[-1].tag == "p" and tag in BLOCKS or tag in CLOSED_BY_NEXT.get(stack[-1].tag, ()):
+                close()
             if tag == "hr" or found[3].endswith("/"):
                 continue
-            number = -1
+            parent = stack[-1]
+            container = parent.container
             if tag in CONTAINERS:
-                number = len(self.hashes)
+                container = len(self.hashes)
                 self.hashes.append(0)
-            stack.append((tag, parent[1] or drops, parent[2] or tag == "article", number, len(trace)))
+                self.parents.append(parent.container)
+            opened[tag] += 1
+            # Numbers in names, such as an article's id, differ from page to page.
+            parts = [" ".join([tag, *sorted(name.rstrip("0123456789") for name in names)])]
+            stack.append(_Element(
+                tag, parent.dropped or drops, parent.in_article or tag == "article", parent.prose or tag in PROSE, container, parts
+            ))
         end_block()
-        close(0)
+        while len(stack) > 1:
+            close()
 
     def text(self, template: set[int]) -> str:
         """All blocks outside the template; those of an article are never in it."""
-        # The outermost recurring subtree around each block decides on it.
-        recurring = [
-            None if in_article else next((self.hashes[i] for i in inside if self.hashes[i] in template), None)
-            for _, inside, in_article in self.blocks
-        ]
+        # The outermost recurring subtree around each container decides on it.
+        outermost: list[int | None] = []
+        for subtree, parent in zip(self.hashes, self.parents, strict=True):
+            above = outermost[parent] if parent >= 0 else None
+            outermost.append(above if above is not None else subtree if subtree in template else None)
+        recurring = [None if in_article or inside < 0 else outermost[inside] for _, inside, in_article in self.blocks]
         held = Counter()
         for (text, _, _), subtree in zip(self.blocks, recurring, strict=True):
             held[subtree] += len(text)
@@ -190,7 +236,7 @@ def page_subtrees(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
 
 def extract_text(
     pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
-    template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE,
+    template_share: float = TEMPLATE_SHARE,
 ) -> DataFrame:
     """Return ``key``, ``url``, ``text`` and ``n_chars`` of every page.
 
@@ -207,7 +253,7 @@ def extract_text(
     whole = F.col("subtree") == WHOLE_PAGE
     hosts = counts.where(whole).select("host", F.col("count").alias("pages"))
     template = (
-        counts.where(~whole & (F.col("count") >= template_pages)).join(hosts, "host")
+        counts.where(~whole & (F.col("count") > 1)).join(hosts, "host")
         .where(F.col("count") >= template_share * F.col("pages")).select("host", "subtree")
     )
     found = (

@@ -273,6 +273,31 @@ def test_what_some_or_most_pages_share_is_not_always_template(spark):
     assert found[55] == f"Text number 3\n{('The same long story. ' * 9).strip()}\nwith a list"
 
 
+def test_menus_with_changing_words_are_found_by_their_markup(spark):
+    """Without tags or names that say so, on a host with three pages."""
+    rows = []
+    for i in range(3):
+        items = "".join(f"<li><a href='/{i}{n}'>Item {i} {n}</a>" for n in range(3 + i))
+        html = f"<div class='m'><ul>{items}</ul></div><div id='post-{i}'><p>Lead {i}</p></div><div><h1>Title {i}</h1><p>{'Words ' * 30}{i}</p></div><div class='end'>Printed in {i}</div>"
+        rows.append((i, "http://a.example/", html))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for row in html_text.extract_text(df).collect():
+        assert row["text"] == f"Lead {row['page_id']}\nTitle {row['page_id']}\n{'Words ' * 30}{row['page_id']}"
+
+
+def test_names_that_only_contain_furniture_words_keep_their_text():
+    page = "<article class='share-prices'><h1>Shares</h1><p class='social-science'>Text<div class='social-links'>Follow us</div></article>"
+    assert html_text.Page(page).text(set()) == "Shares\nText"
+    assert html_text.Page("<article class='comment'>First!</article><p>Text").text(set()) == "Text"
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.perf_counter()
+    page = html_text.Page("<div>x" * 16_000 + "</b></i>" * 16_000)
+    assert len(page.text(set(page.hashes[1:2])).split("\n")) == 16_000
+    assert time.perf_counter() - start < 3
+
+
 def test_text_around_an_article_stays():
     teaser = "<h1>Title</h1><div><p>Main text</div><nav>Menu</nav><article class='card'><p>Read this too</article><p>End"
     assert html_text.Page(teaser).text(set()) == "Title\nMain text\nRead this too\nEnd"
