@@ -776,3 +776,11 @@ catalogue AS (
 SELECT r.response_id, r.fetched_at, r.chain_code, r.phone_key, r.check_in_date, r.min_total, k.hotel_id, k.exported_at,
        k.standard_points, {_cents_per_point('r.min_total', 'k.standard_points')} AS fetch_value
 FROM prices r JOIN catalogue k USING (fetched_at, chain_code, phone_key)"""
+
+STREAM_LATE_DROP_NIGHTLY_MINIMUM_SQL = STREAM_CHEAPEST_NIGHTLY_RATE_SQL.replace("WITH ", """WITH
+newest AS (SELECT CAST(landed_at AS DATE) AS landed_on, max(fetched_at) AS newest FROM main.offer_responses GROUP BY ALL),
+offer_responses AS (
+  SELECT r.* FROM main.offer_responses r WHERE r.fetched_at >= coalesce(
+    (SELECT max(n.newest) FROM newest n WHERE n.landed_on < CAST(r.landed_at AS DATE)) - INTERVAL 24 HOUR, r.fetched_at)
+),
+""", 1)

@@ -8,6 +8,7 @@ from redeemscope.streaming.rates import (
     start_cheapest_nightly_rate,
     start_error_counts_hourly,
     start_late_drop_nightly_minimum,
+    start_rejects_by_reason,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "start_cheapest_nightly_rate",
     "start_error_counts_hourly",
     "start_late_drop_nightly_minimum",
+    "start_rejects_by_reason",
 ]

@@ -8,22 +8,23 @@ stopped and restarted without losing or repeating rows:
   stateful ``dropDuplicates`` and appends it to a Parquet file sink, whose
   commit log makes the writes exactly-once. Rejected responses go to a second
   sink, one row per response id.
-* :func:`start_cheapest_nightly_rate`, :func:`start_error_counts_hourly` and
-  :func:`start_late_drop_nightly_minimum` maintain keyed tables. Each
+* :func:`start_cheapest_nightly_rate`, :func:`start_error_counts_hourly`,
+  :func:`start_rejects_by_reason` and :func:`start_late_drop_nightly_minimum`
+  maintain keyed tables. Each
   micro-batch writes the next snapshot of the table, which carries the query's
   and the batch's id, so a batch replayed after a failure changes nothing. A
   query with a new checkpoint goes on from the table as it is.
 
-No query drops rows for lateness except
-:func:`start_late_drop_nightly_minimum`, whose purpose is to bound its state
-with a watermark.
+No query drops rows for lateness except :func:`start_late_drop_nightly_minimum`,
+whose purpose is to keep no more state than its limit needs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -178,34 +179,66 @@ def start_error_counts_hourly(responses: DataFrame, table_path: str, checkpoint_
     )
 
 
+def start_rejects_by_reason(responses: DataFrame, table_path: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count distinct rejected responses per search code and reason.
+
+    As for :func:`start_error_counts_hourly`, a response id counts once, however
+    often and late it is delivered.
+    """
+    rejects = ingest.rejected_responses(responses).select("search_code", "reason", F.lit(1).cast("long").alias("responses"))
+    merge = _merge_into_snapshot(table_path, checkpoint_dir, ["search_code", "reason"], "responses", "add")
+    return _start(
+        rejects.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir).outputMode("append"),
+        trigger,
+        "rejects_by_reason",
+    )
+
+
+def drop_late_rows(batch: DataFrame, progress: DataFrame | None, lateness: dt.timedelta) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``batch`` in time, and the new progress: per landing date the greatest
+    ``fetched_at``.
+
+    A row is late if it was fetched more than ``lateness`` before the greatest fetch
+    time of all earlier landing dates. As the limit follows landing dates, it does not
+    depend on how rows are split into batches, and a repeated row is judged as before.
+    """
+    dated = batch.withColumn("landed_on", F.to_date("landed_at"))
+    newest = dated.groupBy("landed_on").agg(F.max("fetched_at").alias("newest"))
+    if progress is not None:
+        newest = newest.unionByName(progress).groupBy("landed_on").agg(F.max("newest").alias("newest"))
+    # One row per landing date.
+    earlier = Window.orderBy("landed_on").rowsBetween(Window.unboundedPreceding, -1)
+    limits = newest.select("landed_on", (F.max("newest").over(earlier) - F.lit(lateness)).alias("limit"))
+    in_time = dated.join(limits, "landed_on").where("limit IS NULL OR fetched_at >= limit")
+    return in_time.drop("landed_on", "limit"), newest
+
+
 def start_late_drop_nightly_minimum(
     responses: DataFrame,
     search_regions: DataFrame,
     currency_rates: DataFrame,
     table_path: str,
     checkpoint_dir: str,
-    lateness: str = "1 day",
+    lateness: dt.timedelta = dt.timedelta(days=1),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Nightly minimum whose state is bounded by a watermark on fetch time.
+    """Keep the least US-dollar total per region, city, hotel key and night, over the
+    responses that landed in time.
 
-    Rows are grouped by fetch time as well as by night key. A row fetched
-    before the watermark (the newest fetch time of earlier batches minus
-    ``lateness``) is dropped, and state behind it is removed. Updated minima
-    are merged into the table keyed by night, keeping the least.
+    The only state besides the table is one row per landing date, stored in
+    ``<table_path>-progress``; see :func:`drop_late_rows`.
     """
-    # Watermarks need a zoned timestamp; the cast keeps the fetch order.
-    fetched = responses.withColumn("_fetched", F.col("fetched_at").cast("timestamp")).withWatermark("_fetched", lateness)
-    offers = ingest.flatten_offers(fetched, carry=("_fetched",))
-    rows = drop_null_keys(
-        normalize_rates(offers.where(ingest.is_eligible_rate()), search_regions, currency_rates)
-    )
-    agg = rows.groupBy("_fetched", *NIGHT_KEY).agg(F.min("adj_total").alias("min_total"))
+    progress_path = f"{table_path}-progress"
+    merge = _merge_into_snapshot(table_path, checkpoint_dir, NIGHT_KEY, "min_total", "least")
+
+    def merge_in_time(batch: DataFrame, batch_id: int) -> None:
+        in_time, progress = drop_late_rows(batch, read_snapshot(batch.sparkSession, progress_path), lateness)
+        rows = nightly_offer_rows(in_time, search_regions, currency_rates)
+        merge(rows.withColumnRenamed("adj_total", "min_total"), batch_id)
+        write_snapshot(batch.sparkSession, progress_path, progress)
+
     return _start(
-        agg.drop("_fetched")
-        .writeStream.foreachBatch(_merge_into_snapshot(table_path, checkpoint_dir, NIGHT_KEY, "min_total", "least"))
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("update"),
+        responses.writeStream.foreachBatch(merge_in_time).option("checkpointLocation", checkpoint_dir).outputMode("append"),
         trigger,
         "late_drop_nightly_minimum",
     )

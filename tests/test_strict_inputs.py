@@ -105,16 +105,17 @@ def test_hours_that_the_time_zone_skips_are_counted(spark, tmp_path, new_york):
 
 
 def _land(spark, folder, *responses):
-    """Land one file of made-up responses, each with one offer: id, fetch time and price."""
+    """Land made-up responses, each with one offer: id, landing and fetch time, price."""
     body = (
         '{"data":[{"hotel":{"name":"A","chainCode":"WI","address":{"city":"X","country":"US"},"contact":{"phone":"1"}},'
         '"offers":[{"checkInDate":"2021-05-01","room":{"description":{"text":"Flexible Rate"}},"price":{"currency":"USD","total":"%s"}}]}]}'
     )
-    rows = [(i, "QHB", dt.date(2021, 5, 1), fetched, fetched, 200, body % total) for i, fetched, total in responses]
+    rows = [(i, "QHB", dt.date(2021, 5, 1), fetched, landed, 200, body % total) for i, landed, fetched, total in responses]
     spark.createDataFrame(rows, streaming.LANDED_RESPONSE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_late_offers_are_dropped_and_a_new_checkpoint_goes_on(spark, tmp_path):
+@pytest.mark.parametrize("files_at_once", [1, None])
+def test_late_offers_are_dropped_however_they_are_split(spark, tmp_path, files_at_once):
     landed, table = str(tmp_path / "landed"), str(tmp_path / "table")
     regions = spark.createDataFrame([("QHB", "Region")], "search_code string, search_city string")
     usd = spark.createDataFrame([("USD", 1)], "currency string, usd_per_unit int").selectExpr(
@@ -122,20 +123,22 @@ def test_late_offers_are_dropped_and_a_new_checkpoint_goes_on(spark, tmp_path):
     )
 
     def least(state):
-        source = streaming.read_landed_responses(spark, landed)
+        source = streaming.read_landed_responses(spark, landed, files_at_once)
         streaming.start_late_drop_nightly_minimum(
             source, regions, usd, table, str(tmp_path / state), trigger={"availableNow": True}
         ).awaitTermination()
         return [float(row["min_total"]) for row in streaming.read_table(spark, table).collect()]
 
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
     newest = dt.datetime(2021, 4, 10, 12)
-    _land(spark, landed, (1, newest, 200))
-    assert least("state") == [200]
-    _land(spark, landed, (2, newest, 190))
-    assert least("state") == [190]
-    _land(spark, landed, (3, newest - dt.timedelta(hours=23), 150), (4, newest - dt.timedelta(hours=25), 100))
-    assert least("state") == [150]
-    assert least("new state") == [100]
+    # Three landing dates in one run: what landed last is two days late.
+    _land(spark, landed, (1, newest, newest, 200), (2, newest, newest - 9 * day, 190))
+    _land(spark, landed, (3, newest + day, newest - 23 * hour, 180))
+    _land(spark, landed, (4, newest + 2 * day, newest - 2 * day, 100))
+    assert least("state") == [180]
+    _land(spark, landed, (5, newest + 3 * day, newest - 24 * hour, 170), (4, newest + 2 * day, newest - 2 * day, 100))
+    assert least("state") == [170]
+    assert least("new state") == [170]
 
 
 def test_a_long_chain_is_one_component(spark):
