@@ -256,6 +256,10 @@ def extract_text(
         counts.where(~whole & (F.col("count") > 1)).join(hosts, "host")
         .where(F.col("count") >= template_share * F.col("pages")).select("host", "subtree")
     )
+    # From storage its size is known: a site's menu is on all its pages, and a small side
+    # can be sent to them.
+    template.write.parquet(f"{folder}/template")
+    template = pages.sparkSession.read.parquet(f"{folder}/template")
     found = (
         subtrees.join(template, ["host", "subtree"], "left_semi")
         .groupBy(F.col("page")).agg(F.collect_set("subtree").alias("template"))
