@@ -28,7 +28,7 @@ from redeemscope.operators import (
     valuation,
 )
 from redeemscope.plans import pipeline as P
-from redeemscope.schemas import NIGHT_KEY
+from redeemscope.schemas import NIGHT_KEY, RATE_COLUMNS
 from redeemscope.session import ensure_checkpoint_dir, job_dir
 from redeemscope.sources import Tables, decode_responses, read_csv, write_csv
 from redeemscope.sources import scan_offer_responses as _scan_offer_responses
@@ -292,6 +292,21 @@ def upsert_latest_searches(spark: SparkSession, tables_dir: str, table_dir: str
     return table.merge(Tables(spark, tables_dir).offer_responses)
 
 
+def refresh_rate_store(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the stored table of latest offers up to date, one landing month after the
+    other, and return the log of offers added and removed."""
+    from redeemscope.plans.stores import OfferStore
+
+    responses = Tables(spark, tables_dir).offer_responses
+    landed = F.trunc(F.to_date("landed_at"), "month")
+    months = [row["text"] for row in responses.select(landed.cast("string").alias("text")).distinct().orderBy("text").collect()]
+    store = OfferStore(spark, table_dir or job_dir(spark, "offer_store"))
+    for month in months:
+        store.refresh(responses.where(landed == F.lit(month).cast("date")), month)
+        store.expire()
+    return store.changes().select("landed_month", "change", "check_in", *RATE_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Analysis
 # ---------------------------------------------------------------------------

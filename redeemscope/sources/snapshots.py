@@ -55,3 +55,9 @@ def write_snapshot(spark: SparkSession, path: str, df: DataFrame, merged: str |
     """Write ``df`` as the next snapshot."""
     number = max((snapshot.number for snapshot in list_snapshots(spark, path)), default=-1) + 1
     df.write.parquet(f"{path}/snapshot={number}" + (f"-{merged}" if merged else ""))
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote in the same run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
