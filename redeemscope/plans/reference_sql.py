@@ -784,3 +784,22 @@ offer_responses AS (
     (SELECT max(n.newest) FROM newest n WHERE n.landed_on < CAST(r.landed_at AS DATE)) - INTERVAL 24 HOUR, r.fetched_at)
 ),
 """, 1)
+
+STREAM_PRICE_DROP_ALERTS_SQL = f"""WITH {RESPONSES_CTES},
+prices AS (
+  SELECT f.response_id, s.landed_at, s.fetched_at, f.chain_code, {PHONE_KEY_SQL.replace('{p}', 'f.phone_number')} AS phone_key,
+         f.check_in_date, min(CAST(f.total * COALESCE(c.usd_per_unit, 1) AS DECIMAL(18,4))) AS price
+  FROM flat f JOIN (SELECT DISTINCT response_id, landed_at, fetched_at FROM offer_responses) s USING (response_id)
+  LEFT JOIN currency_rates c ON f.currency = c.currency
+  WHERE f.rate_type = 'Flexible Rate' AND f.country IN ('US', 'CA') AND f.total > 0 AND f.chain_code IS NOT NULL
+    AND f.phone_number IS NOT NULL AND CAST(s.landed_at AS DATE) < f.check_in_date
+  GROUP BY ALL
+),
+counted AS (
+  SELECT * FROM prices p WHERE NOT EXISTS (
+    SELECT 1 FROM prices o WHERE o.chain_code = p.chain_code AND o.phone_key = p.phone_key AND o.check_in_date = p.check_in_date
+      AND (o.landed_at, o.response_id) < (p.landed_at, p.response_id) AND o.fetched_at > p.fetched_at)
+)
+SELECT response_id, landed_at, chain_code, phone_key, check_in_date, previous AS previous_total, price AS new_total FROM (
+  SELECT *, lag(price) OVER (PARTITION BY chain_code, phone_key, check_in_date ORDER BY landed_at, response_id) AS previous
+  FROM counted) WHERE 10 * price <= 9 * previous"""

@@ -51,6 +51,13 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(complete[-1].folder) if complete else None
 
 
+def read_all_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all complete snapshots together, or None: for tables whose snapshots
+    each add rows."""
+    folders = [snapshot.folder for snapshot in list_snapshots(spark, path) if snapshot.complete]
+    return spark.read.parquet(*folders) if folders else None
+
+
 def write_snapshot(spark: SparkSession, path: str, df: DataFrame, merged: str | None = None) -> None:
     """Write ``df`` as the next snapshot."""
     number = max((snapshot.number for snapshot in list_snapshots(spark, path)), default=-1) + 1

@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from redeemscope.operators import ingest
-from redeemscope.operators.normalize import drop_null_keys, normalize_rates
-from redeemscope.schemas import INPUT_SCHEMAS, NIGHT_KEY, RATE_COLUMNS
+from redeemscope.functions import phone_key
+from redeemscope.operators.normalize import drop_null_keys, normalize_rates, usd_total
+from redeemscope.schemas import HOTEL_KEY, INPUT_SCHEMAS, NIGHT_KEY, RATE_COLUMNS
 from redeemscope.sources.responses import decode_responses
-from redeemscope.sources.snapshots import is_merged, read_snapshot, write_snapshot
+from redeemscope.sources.snapshots import is_merged, read_all_snapshots, read_snapshot, write_snapshot
 
 # Schema of a landed response row.
 LANDED_RESPONSE_SCHEMA = INPUT_SCHEMAS["offer_responses"]
@@ -97,6 +98,12 @@ def start_build_rates(
 # ---------------------------------------------------------------------------
 # Keyed tables maintained batch by batch
 # ---------------------------------------------------------------------------
+def _batch_name(spark: SparkSession, checkpoint_dir: str, batch_id: int) -> str:
+    """Name of a batch by its query's and its own id, the same when it is replayed."""
+    query = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
+    return f"{query}-{batch_id}"
+
+
 def _merge_into_snapshot(table_path: str, checkpoint_dir: str, keys: list[str], value: str, how: str):
     """foreachBatch function merging a batch of (keys, value) rows into the
     table at ``table_path``: ``how`` is 'least' (keep the smaller value) or
@@ -105,8 +112,7 @@ def _merge_into_snapshot(table_path: str, checkpoint_dir: str, keys: list[str],
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        query = json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
-        merged = f"{query}-{batch_id}"
+        merged = _batch_name(spark, checkpoint_dir, batch_id)
         if is_merged(spark, table_path, merged):
             return
         rows = batch.groupBy(*keys).agg(agg(value).alias(value))
@@ -242,3 +248,94 @@ def start_late_drop_nightly_minimum(
         trigger,
         "late_drop_nightly_minimum",
     )
+
+
+# ---------------------------------------------------------------------------
+# Alerts
+# ---------------------------------------------------------------------------
+HOTEL_NIGHT = [*HOTEL_KEY, "check_in_date"]
+
+
+def response_prices(responses: DataFrame, currency_rates: DataFrame) -> DataFrame:
+    """Each response's cheapest flexible rate per hotel night, for nights after it landed."""
+    offers = ingest.flatten_offers(responses, carry=("fetched_at", "landed_at")).where(ingest.is_eligible_rate())
+    priced = offers.join(currency_rates.select("currency", "usd_per_unit"), "currency", "left").select(
+        "response_id", "landed_at", "fetched_at", "chain_code", phone_key("phone_number").alias("phone_key"), "check_in_date",
+        usd_total(F.col("total"), F.col("usd_per_unit")).alias("price"),
+    )
+    return (
+        priced.where("price > 0 AND to_date(landed_at) < check_in_date").dropna(subset=HOTEL_NIGHT)
+        .groupBy("response_id", "landed_at", "fetched_at", *HOTEL_NIGHT).agg(F.min("price").alias("price"))
+    )
+
+
+def find_price_drops(prices: DataFrame, state: DataFrame | None, most: float = 0.9) -> tuple[DataFrame, DataFrame]:
+    """Alerts of a batch of response prices, and the state after it: of each hotel night
+    the last counted price, when that was fetched, and the last response about it.
+
+    A price counts if it was fetched no earlier than all prices before it, in order of
+    landing. An alert is a counted price of at most ``most`` times the one before.
+    Responses up to the last one that the state knows of a night are repeats.
+    """
+    order = F.struct("landed_at", "response_id")
+    rows = prices.withColumn("known", F.lit(False))
+    if state is not None:
+        last = state.select(*HOTEL_NIGHT, F.struct("landed_at", "response_id").alias("last"))
+        rows = rows.join(last, HOTEL_NIGHT, "left").where(F.col("last").isNull() | (order > F.col("last"))).drop("last")
+        rows = rows.unionByName(state.withColumnRenamed("newest", "fetched_at").withColumn("known", F.lit(True)))
+    night = Window.partitionBy(*HOTEL_NIGHT).orderBy("landed_at", "response_id")
+    seen = rows.withColumn("newest", F.max("fetched_at").over(night.rowsBetween(Window.unboundedPreceding, 0)))
+    counted = seen.where("fetched_at = newest").withColumn("previous", F.lag("price").over(night))
+    alerts = counted.where(~F.col("known") & (F.col("price") <= F.col("previous") * F.lit(str(most)).cast("decimal(4,3)"))).select(
+        "response_id", "landed_at", *HOTEL_NIGHT, F.col("previous").alias("previous_total"), F.col("price").alias("new_total")
+    )
+    after = seen.groupBy(*HOTEL_NIGHT).agg(
+        F.max(order).alias("last"), F.max("newest").alias("newest"),
+        F.max_by("price", F.struct("fetched_at", "landed_at", "response_id")).alias("price"),
+    )
+    return alerts, after.select(*HOTEL_NIGHT, "last.landed_at", "last.response_id", "newest", "price")
+
+
+def start_price_drop_alerts(
+    responses: DataFrame, currency_rates: DataFrame, alerts_path: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write an alert when a hotel night's cheapest rate falls by a tenth or more.
+
+    Alerts are added to ``alerts_path`` (read them with :func:`read_alerts`) before the
+    state in ``<alerts_path>-state`` moves on; both carry the batch's name, so a
+    replayed batch alerts nobody twice. Nights that have passed are forgotten; the state
+    keeps the last landing date in a row without a hotel, to tell repeats about them.
+    """
+    state_path = f"{alerts_path}-state"
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        name = _batch_name(spark, checkpoint_dir, batch_id)
+        if is_merged(spark, state_path, name):
+            return
+        state, prices = read_snapshot(spark, state_path), response_prices(batch, currency_rates)
+        days = [batch.agg(F.max(F.to_date("landed_at"))).first()[0]]
+        if state is not None:
+            days.append(state.where("chain_code IS NULL").agg(F.max("check_in_date")).first()[0])
+            state = state.where("chain_code IS NOT NULL")
+            if days[1]:
+                # New responses land later and only count for nights after that.
+                prices = prices.where(F.col("check_in_date") > F.lit(days[1]))
+        today = max(filter(None, days), default=None)
+        alerts, state = find_price_drops(prices, state)
+        if not is_merged(spark, alerts_path, name):
+            write_snapshot(spark, alerts_path, alerts, name)
+        clock = spark.createDataFrame([(today,)], "check_in_date date")
+        ahead = state.where(F.col("check_in_date") > F.lit(today)) if today else state
+        write_snapshot(spark, state_path, ahead.unionByName(clock, allowMissingColumns=True), name)
+
+    return _start(
+        responses.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint_dir).outputMode("append"),
+        trigger,
+        "price_drop_alerts",
+    )
+
+
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame | None:
+    """All alerts written so far."""
+    return read_all_snapshots(spark, alerts_path)
