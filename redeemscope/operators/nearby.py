@@ -32,8 +32,14 @@ def better_value_nearby(places: DataFrame) -> DataFrame:
     spark, folder = places.sparkSession, job_dir(places.sparkSession, "nearby")
     places.select(*PLACE).distinct().write.parquet(f"{folder}/places")
     everyone = spark.read.parquet(f"{folder}/places")
-    best = everyone.groupBy("search_city").agg(F.max("value").alias("highest"))
-    looking = everyone.join(best, "search_city").where("value < highest").drop("highest")
+    # The region's best place, and the best one of another hotel, tell who has to look.
+    hotels = everyone.groupBy("search_city", "hotel_id").agg(F.max("value").alias("value"))
+    top = hotels.groupBy("search_city").agg(F.max(F.struct("value", "hotel_id")).alias("top"))
+    second = hotels.join(top, "search_city").where("hotel_id != top.hotel_id").groupBy("search_city").agg(F.max("value").alias("second"))
+    best = top.join(second, "search_city", "left").select("search_city", "top", "second")
+    highest = F.when(F.col("hotel_id") == F.col("top.hotel_id"), F.col("second")).otherwise(F.col("top.value"))
+    everyone.join(best, "search_city").where(F.col("value") < highest).select(*PLACE).write.parquet(f"{folder}/looking")
+    looking = spark.read.parquet(f"{folder}/looking")
     others = everyone.select(
         "search_city", F.col("hotel_id").alias("better_hotel_id"), F.col("value").alias("better_value"),
         F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat"),
