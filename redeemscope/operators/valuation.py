@@ -124,9 +124,9 @@ def redemption_report(valued: DataFrame, excluded: DataFrame) -> DataFrame:
     )
 
 
-def nightly_value(kept: DataFrame, properties: DataFrame) -> DataFrame:
+def nightly_value(kept: DataFrame, properties: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cents per standard point for each priced kept night of each linked
-    property with positive standard points."""
+    property with positive standard points. ``extra`` names columns to add."""
     props = properties.where(F.col("standard_points") > 0).select(*HOTEL_KEY, "hotel_id", "standard_points")
     return (
         kept.where(F.col("min_total").isNotNull())
@@ -137,6 +137,7 @@ def nightly_value(kept: DataFrame, properties: DataFrame) -> DataFrame:
             "hotel_id",
             "min_total",
             cents_per_point("min_total", "standard_points").alias("night_value"),
+            *extra,
         )
     )
 

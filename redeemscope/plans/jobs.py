@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from redeemscope.functions import phone_key
 from redeemscope.operators import (
     analysis,
+    balance,
     changes,
     comparisons,
     identity,
     ingest,
     intervals,
+    linking,
     monitoring,
     nearby,
     normalize,
@@ -499,3 +501,24 @@ def value_when_fetched(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     offers = ingest.flatten_offers(t.offer_responses, carry=("fetched_at",)).where(ingest.is_eligible_rate())
     return comparisons.value_when_fetched(normalize.normalize_rates(offers, t.search_regions, t.currency_rates), P.properties(t))
+
+
+def link_hotels_by_name(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each priced hotel linked to a property by name and address, written as Parquet next
+    to a count of the links that agree with those by phone (``agreement``)."""
+    t, out = Tables(spark, tables_dir), output_dir or job_dir(spark, "links_by_name")
+    rates = P.normalized_rates(t, distinct=False).select(*linking.RATE_HOTEL, "phone_key").distinct()
+    rates.write.parquet(f"{out}/hotels")
+    P.current_properties(t).write.parquet(f"{out}/properties")
+    hotels, current = spark.read.parquet(f"{out}/hotels"), spark.read.parquet(f"{out}/properties")
+    linking.link_hotels_by_name(hotels, current, normalize.normalized_properties(current)).write.parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    linking.link_agreement(links).write.parquet(f"{out}/agreement")
+    return links
+
+
+def spend_points_balance(spark: SparkSession, tables_dir: str, points: int = balance.BALANCE) -> DataFrame:
+    """The stays in each region on which a balance of points is best spent."""
+    t = Tables(spark, tables_dir)
+    nights = valuation.nightly_value(P.kept_nightly_rates(t), P.normalized_properties(t), ("standard_points",))
+    return balance.spend_points_balance(nights, points)

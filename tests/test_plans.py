@@ -24,9 +24,10 @@ BUILT_WITH_ACTIONS = {
     "build_rates", "build_properties", "merge_properties", "plan_rate_searches", "rates_csv_round_trip",
     "validate_rate_quotes", "validate_placemarks", "upsert_latest_searches", "iterative_outlier_removal",
     "hotel_identity_clusters", "publish_report", "refresh_rate_store", "predict_missing_rates", "better_value_nearby",
+    "link_hotels_by_name",
 }
-# Random draws of whole price lists have no built-in function.
-DRAWS_IN_PYTHON = {"value_intervals"}
+# Random draws of whole price lists and the choice among all plans have no built-in function.
+LISTS_IN_PYTHON = {"value_intervals", "spend_points_balance"}
 
 
 def _plan(df) -> str:
@@ -36,15 +37,16 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("name", sorted(set(BATCH_JOBS) - BUILT_WITH_ACTIONS - DRAWS_IN_PYTHON))
+@pytest.mark.parametrize("name", sorted(set(BATCH_JOBS) - BUILT_WITH_ACTIONS - LISTS_IN_PYTHON))
 def test_no_python_udfs(spark, small_tables_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_tables_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan, f"{name} runs Python code per row: {node}"
 
 
-def test_intervals_draw_once_per_hotel_in_batches(spark, small_tables_dir):
-    plan = _plan(jobs.value_intervals(spark, small_tables_dir))
+@pytest.mark.parametrize("name", sorted(LISTS_IN_PYTHON))
+def test_python_code_sees_gathered_lists_in_batches(spark, small_tables_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_tables_dir))
     tree = plan.split("\n\n")[0]
     assert tree.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in tree and "InPandas" not in tree
 
