@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from redeemscope.session import ensure_checkpoint_dir
+from redeemscope.session import ensure_checkpoint_dir, job_dir
 
 
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -13,11 +13,15 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
 
     Star contraction: each node ties its larger neighbours, then its smaller
     ones, to the smallest node it knows, until only stars are left. That takes
-    a number of rounds that grows with the logarithm of the longest chain. A
-    node with very many neighbours is a partial aggregate and a join, which
-    adaptive execution can split. Every round is checkpointed.
+    a number of rounds that grows with the logarithm of the longest chain.
+
+    A node may have very many neighbours. Adaptive execution splits such a key
+    only where a join reads its shuffled input directly, not through an aggregate
+    on the same key. So each round's minima are written before they are joined.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder, number = job_dir(spark, "components"), 0
     a, b = F.col(left), F.col(right)
     current = (
         edges.where(a.isNotNull() & b.isNotNull() & (a != b))
@@ -25,21 +29,31 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     )
     before = None
     while before != (now := _fingerprint(current)):
-        before = now
+        before, number = now, number + 1
         both = current.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
-        larger = _tie(both, both.where(F.col("v") > F.col("u")))
-        downward = larger.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        tied = _tie(downward, downward)
-        roots = downward.groupBy("u").agg(F.min("v").alias("v"))
-        current = tied.unionByName(roots).where("u != v").distinct().checkpoint()
+        larger = tie(both.where(F.col("v") > F.col("u")), stored(least_neighbours(both), f"{folder}/{number}-least"))
+        downward = stored(
+            larger.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), f"{folder}/{number}-larger"
+        )
+        roots = stored(least_neighbours(downward), f"{folder}/{number}-roots")
+        current = tie(downward, roots).unionByName(roots.withColumnRenamed("least", "v")).where("u != v").distinct().checkpoint()
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )
 
 
-def _tie(neighbours: DataFrame, moved: DataFrame) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def least_neighbours(neighbours: DataFrame) -> DataFrame:
+    """The smallest node that each ``u`` knows."""
+    return neighbours.groupBy("u").agg(F.min("v").alias("least"))
+
+
+def tie(moved: DataFrame, least: DataFrame) -> DataFrame:
     """Tie each ``v`` of ``moved`` to the smallest node that its ``u`` knows."""
-    least = neighbours.groupBy("u").agg(F.min("v").alias("least"))
     tied = moved.join(least, "u").select(F.col("v").alias("u"), F.least("least", "u").alias("v"))
     return tied.where("u != v")
 

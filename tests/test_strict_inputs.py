@@ -6,9 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from redeemscope import streaming
 from redeemscope.functions import parse_category, parse_coordinate
+from redeemscope.operators import components
 from redeemscope.operators.components import connected_components
 from redeemscope.plans import jobs
 from redeemscope.sources import scan_placemarks
@@ -145,3 +147,27 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
     found = connected_components(links)
     assert found.count() == 1001 and found.where("component <> 0").count() == 0
+
+
+def test_a_node_with_most_of_the_links_is_spread_over_tasks(spark, tmp_path):
+    """Without broadcasts, the join of a node that four of five links share is split."""
+    hub = F.when(F.col("id") % 5 > 0, F.lit(-1)).otherwise(F.col("id"))
+    links = spark.range(0, 60_000, 1, 8).select(hub.alias("u"), (F.col("id") + 1).alias("v"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        least = components.stored(components.least_neighbours(links), str(tmp_path / "least"))
+        tied = components.tie(links, least)
+        tasks = [row["count"] for row in tied.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) > 45_000 and max(tasks) < 0.5 * sum(tasks)
+        # Nodes 0 and 1 only know each other; the hub's neighbours lead to all others.
+        found = connected_components(links, "u", "v").groupBy("component").count().collect()
+        assert {tuple(row) for row in found} == {(-1, 60_000), (0, 2)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
