@@ -178,7 +178,7 @@ def similar_texts(df: DataFrame, key: str, text: str, similarity: float = SIMILA
     keyed.mapInPandas(sign, f"key {kind}, text_key binary, bands array<long>").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     texts = signed.where("text_key IS NOT NULL").groupBy("text_key").agg(
-        F.count("*").alias("copies"), F.first("bands").alias("bands")
+        F.count("*").alias("copies"), F.first("bands").alias("bands"), F.min("key").alias("first_key")
     )
     banded = texts.select("text_key", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("text_key").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
@@ -206,16 +206,22 @@ def similar_texts(df: DataFrame, key: str, text: str, similarity: float = SIMILA
     classes = connected_components(found.where("other IS NOT NULL"), "text_key", "other")
     links = found.groupBy("text_key").agg(F.sum("links").alias("links"))
     described = (
-        texts.select("text_key", "copies").join(links, "text_key", "left")
+        texts.select("text_key", "copies", "first_key").join(links, "text_key", "left")
         .join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
         .select(
-            "text_key", F.coalesce("component", "text_key").alias("class_key"),
+            "text_key", F.coalesce("component", "text_key").alias("class_key"), "first_key",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    members = signed.select("key", "text_key").join(described, "text_key", "left")
-    first = members.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("key").alias("class_id"))
-    return members.join(first, "class_key", "left").select(
+    # Classes are settled among the different texts. Both tables are read from storage before they are joined, so that
+    # adaptive execution can split a text with very many copies and a class with very many texts.
+    described.write.parquet(f"{folder}/texts")
+    described = spark.read.parquet(f"{folder}/texts")
+    described.groupBy("class_key").agg(F.min("first_key").alias("class_id")).write.parquet(f"{folder}/classes")
+    described.join(spark.read.parquet(f"{folder}/classes"), "class_key").select("text_key", "class_id", "n_links").write.parquet(
+        f"{folder}/labels"
+    )
+    return signed.select("key", "text_key").join(spark.read.parquet(f"{folder}/labels"), "text_key", "left").select(
         F.col("key").alias(key),
         F.coalesce("class_id", "key").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
