@@ -161,16 +161,15 @@ def _prove_block(leaves: pd.DataFrame, above: pd.DataFrame, block_levels: int) -
         steps.append([("".join(nodes[first:i]), "".join(nodes[i + 1 : first + FANOUT])) for first, i in runs])
     upper = [(step["left"], step["right"]) for step in above["proof"].iloc[0]]
     upper_text = "".join(left + right for left, right in upper)
-    root, proofs, folded = above["root"].iloc[0], [], []
-    for i, (leaf, claimed) in enumerate(zip(leaves["leaf"], leaves["claimed"], strict=True)):
+    proofs, folded = [], []
+    for i, claimed in enumerate(leaves["claimed"]):
         lower = [nodes[i // FANOUT**level] for level, nodes in enumerate(steps)]
         proofs.append(join_digests(["".join(left + right for left, right in lower), upper_text]))
-        if claimed != leaf:
-            for left, right in (*lower, *upper):
-                claimed = join_digests((left, claimed, right))
-        folded.append(root if claimed == leaf else claimed)
+        for left, right in (*lower, *upper):
+            claimed = join_digests((left, claimed, right))
+        folded.append(claimed)
     return pd.DataFrame({
-        "key": leaves["key"], "leaf": leaves["leaf"], "subroot": above["subroot"].iloc[0], "root": root,
+        "key": leaves["key"], "leaf": leaves["leaf"], "subroot": above["subroot"].iloc[0], "root": above["root"].iloc[0],
         "proof_sha256": proofs, "folded_root": folded,
     })
 

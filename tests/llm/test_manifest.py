@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,19 @@ def test_proofs_match_a_plain_tree(spark, rows):
     assert not all(row["verified"] for row in got)
 
 
+def test_unchanged_rows_are_folded_too():
+    """An unchanged row does not lead to the root if its proof is wrong."""
+    leaves = [digest(name) for name in "abc"]
+    rows = pd.DataFrame({"key": [1, 2, 3], "leaf": leaves, "claimed": leaves, "position": [0, 1, 2], "total": 3})
+    subroot, beside = digest(*leaves), digest("beside")
+    root = digest(subroot, beside)
+    for right, verified in ((beside, True), (digest("other"), False)):
+        way = pd.DataFrame({"subroot": [subroot], "root": [root], "proof": [[{"left": "", "right": right}]]})
+        found = merkle._prove_block(rows, way, 1)
+        assert found["folded_root"].tolist() == [digest(subroot, right)] * 3
+        assert (found["folded_root"] == found["root"]).tolist() == [verified] * 3
+
+
 def test_single_rows_and_empty_tables(spark):
     df = spark.createDataFrame([(1, "a")], "id long, grp string")
     leaf = merkle.row_digest(F.col("id"))
