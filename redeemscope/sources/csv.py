@@ -25,6 +25,9 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+#: A field may hold line breaks, so one task reads a whole file; files stay small.
+ROWS_PER_FILE = 250_000
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -42,7 +45,7 @@ READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files with a header line."""
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=RATE_SCHEMA) -> DataFrame:

@@ -125,6 +125,15 @@ def test_csv_round_trip_keeps_values(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def test_csv_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr("redeemscope.sources.csv.ROWS_PER_FILE", 2)
+    rows = [tuple(f"S{i}" if c == "search_code" else None for c in RATE_COLUMNS) for i in range(5)]
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "rates")
+    write_csv(spark.createDataFrame(rows, RATE_SCHEMA).coalesce(1), path)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 3
+    assert sorted(row["search_code"] for row in read_csv(spark, path).collect()) == ["S0", "S1", "S2", "S3", "S4"]
+
+
 def _properties_export(spark, ts, rows):
     docs = [(i, f"export-{ts:%Y%m%d}-{i}.kml", ts, r) for i, r in enumerate(rows)]
     return spark.createDataFrame(docs, "doc_id long, file_name string, exported_at timestamp_ntz, kml string")
