@@ -16,6 +16,22 @@ CELL = ["search_city", "_cx", "_cy", "_cz"]
 FIRST_CELL_M = 4_000.0
 #: Each round's cells are so many times as wide as the last one's.
 WIDENING = 8.0
+#: The first cells are narrowed until a place shares its cell with so many on average,
+#: or until they are about as wide as a house.
+CROWD = 8
+LEAST_CELL_M = 8.0
+
+
+def first_cell_width(places: DataFrame) -> float:
+    """Width of the first cells: the more places there are, the closer the next one is."""
+    width = FIRST_CELL_M
+    while width > LEAST_CELL_M:
+        cells = places.select("search_city", *unit_cell(F.col("lon"), F.col("lat"), width)).groupBy(*CELL).count()
+        crowd = cells.agg(F.sum(F.col("count").cast("double") * F.col("count")) / F.sum("count")).first()[0]
+        if crowd is None or crowd <= CROWD:
+            break
+        width /= WIDENING
+    return width
 
 
 def better_value_nearby(places: DataFrame) -> DataFrame:
@@ -23,7 +39,8 @@ def better_value_nearby(places: DataFrame) -> DataFrame:
     ``hotel_id``: ``better_hotel_id``, ``better_value`` and ``distance_m``, null if the
     region has none. At equal distance the greater value wins, then the smaller id.
 
-    Places look for a better one in their own and the neighbouring cells of a grid.
+    Places look for a better one in their own and the neighbouring cells of a grid,
+    which starts the finer the denser places lie.
     What they find within a cell's width is the closest there is; the others go on
     with wider cells. Few places have to go far, as the more places a cell holds the
     likelier one of them is better. A cell only offers places that are better than the
@@ -45,13 +62,15 @@ def better_value_nearby(places: DataFrame) -> DataFrame:
         F.col("lon").alias("to_lon"), F.col("lat").alias("to_lat"),
     )
     distance = haversine_m(F.col("lon"), F.col("lat"), F.col("to_lon"), F.col("to_lat"))
-    found, width, number = [], FIRST_CELL_M, 0
+    found, width, number = [], first_cell_width(everyone), 0
+    # Few bytes of places make many pairs, so the size of what is joined must not set the number of tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     while not looking.isEmpty():
-        asked = neighbour_cells(looking.select("*", *unit_cell(F.col("lon"), F.col("lat"), width)))
+        asked = neighbour_cells(looking.select("*", *unit_cell(F.col("lon"), F.col("lat"), width))).repartition(parts, *CELL)
         least = asked.groupBy(*CELL).agg(F.min("value").alias("_least"))
         offered = (
             others.select("*", *unit_cell(F.col("to_lon"), F.col("to_lat"), width)).join(least, CELL)
-            .where(F.col("better_value") > F.col("_least")).drop("_least")
+            .where(F.col("better_value") > F.col("_least")).drop("_least").repartition(parts, *CELL)
         )
         pairs = asked.join(offered, CELL).where("better_value > value AND better_hotel_id != hotel_id")
         choice = F.min(F.struct(

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import os
+import random
 from decimal import Decimal
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -62,6 +65,21 @@ def test_a_draw_does_not_depend_on_its_batches(monkeypatch):
     assert intervals.mean_limits(prices, counts, 3) == whole
 
 
+def test_dense_places_start_with_narrow_cells(spark):
+    rng = random.Random(5)
+    rows = [("R", f"h{i}", -100 + rng.random() / 50, 40 + rng.random() / 50, float(rng.randrange(50))) for i in range(300)]
+    df = spark.createDataFrame(rows, "search_city string, hotel_id string, lon double, lat double, value double")
+    assert nearby.first_cell_width(df) < nearby.FIRST_CELL_M == nearby.first_cell_width(df.limit(5))
+
+    def metres(a, b):
+        (x, y), (u, v) = (map(math.radians, p[2:4]) for p in (a, b))
+        return 2 * 6_371_008.8 * math.asin(math.sqrt(math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2))
+
+    want = {a[1]: min((metres(a, b) for b in rows if b[4] > a[4]), default=None) for a in rows}
+    found = {row["hotel_id"]: row["distance_m"] for row in nearby.better_value_nearby(df).collect()}
+    assert found == {name: least if least is None else pytest.approx(least, abs=0.01) for name, least in want.items()}
+
+
 def test_closest_better_place_by_hand(spark):
     rows = [
         ("R", "a", -100.0, 40.0, 1.0), ("R", "b", -100.1, 40.0, 1.5), ("R", "c", -100.05, 40.0, 0.9),
