@@ -9,6 +9,7 @@ from redeemscope.functions.text import (
     parse_category,
     parse_coordinate,
     has_ascii_digit,
+    row_digest,
 )
 from redeemscope.functions.numeric import (
     decimal_div_half_even,
@@ -26,6 +27,7 @@ __all__ = [
     "parse_category",
     "parse_coordinate",
     "has_ascii_digit",
+    "row_digest",
     "decimal_div_half_even",
     "cents_per_point",
     "haversine_m",

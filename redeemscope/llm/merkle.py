@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from redeemscope.functions import row_digest as row_digest
 from redeemscope.session import job_dir
 
 FANOUT = 3
@@ -33,14 +34,6 @@ ROW_BITS = 33
 PROOF = "array<struct<left: string, right: string>>"
 
 
-def row_digest(*fields: Column) -> Column:
-    """SHA-256 over the fields, each as its length in bytes and its text, or ``-``
-    if it is null, so that no two different rows read alike."""
-    texts = [field.cast("string") for field in fields]
-    sized = [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.sha2(F.concat(*sized), 256)
-
-
 def join_digests(digests: Sequence[str]) -> str:
     return sha256("".join(digests).encode()).hexdigest()
 

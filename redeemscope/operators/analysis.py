@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from redeemscope.functions import cents_per_point
+from redeemscope.functions import cents_per_point, row_digest
 from redeemscope.operators.ingest import ELIGIBLE_RATE_TYPE
 from redeemscope.operators.normalize import drop_null_keys
 from redeemscope.operators.valuation import mean_half_even
@@ -166,8 +166,14 @@ def flexible_rate_premium(normalized_any_type: DataFrame) -> DataFrame:
 
 
 def rate_type_mix(rate_quotes: DataFrame) -> DataFrame:
-    """Share of each exact rate label among each search code's distinct offers."""
-    distinct_rows = rate_quotes.select(*RATE_COLUMNS).distinct()
+    """Share of each exact rate label among each search code's distinct offers.
+
+    Rows are told apart by a digest of all columns, which takes a third of their memory.
+    """
+    kinds = dict(rate_quotes.dtypes)
+    # 0.0 and -0.0 are equal, but are written differently.
+    fields = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if kinds[c] == "double" else F.col(c) for c in RATE_COLUMNS]
+    distinct_rows = rate_quotes.select("search_code", "rate_type", F.unhex(row_digest(*fields)).alias("row")).distinct()
     counts = distinct_rows.groupBy("search_code", "rate_type").agg(F.count(F.lit(1)).alias("offers"))
     total = F.sum("offers").over(Window.partitionBy("search_code"))
     return counts.withColumn("share", F.col("offers") / total)

@@ -10,8 +10,9 @@ import statistics
 
 import pytest
 
-from redeemscope.operators import outliers
+from redeemscope.operators import analysis, outliers
 from redeemscope.plans import jobs
+from redeemscope.schemas import RATE_COLUMNS, RATE_SCHEMA
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -163,3 +164,14 @@ def test_long_history_keeps_quartiles_within_band(spark, n):
     b = minima.agg(F.percentile(x, F.array(*[F.lit(p) for p in (0.24, 0.26, 0.74, 0.76)])).alias("b")).first().b
     assert approx.n == n
     assert b[0] <= approx.q1 <= b[1] and b[2] <= approx.q3 <= b[3]
+
+
+def test_distinct_offers_are_told_apart_by_digest(spark):
+    """Only the label and a digest are kept of each offer; rows are equal as columns are."""
+    base = dict.fromkeys(RATE_COLUMNS) | {"search_code": "S", "rate_type": "A", "lon": 0.0}
+    changes = [{}, {}, {"lon": -0.0}, {"lon": None}, {"name": "x"}, {"street": "x"}, {"name": ""}, {"rate_type": None}]
+    df = spark.createDataFrame([tuple((base | change)[c] for c in RATE_COLUMNS) for change in changes], RATE_SCHEMA)
+    mix = analysis.rate_type_mix(df)
+    assert {(row["rate_type"], row["offers"]) for row in mix.collect()} == {("A", 5), (None, 1)}
+    grouped = mix._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("Aggregate [" in line and "phone_number" in line.split("], [")[0] for line in grouped)
