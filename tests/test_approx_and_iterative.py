@@ -166,6 +166,12 @@ def test_long_history_keeps_quartiles_within_band(spark, n):
     assert b[0] <= approx.q1 <= b[1] and b[2] <= approx.q3 <= b[3]
 
 
+def test_date_sketches_grow_with_their_nights(spark, folder):
+    """A sketch of fixed size takes 13 KB for each of very many hotels."""
+    plan = jobs.approx_date_coverage(spark, folder)._jdf.queryExecution().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 def test_distinct_offers_are_told_apart_by_digest(spark):
     """Only the label and a digest are kept of each offer; rows are equal as columns are."""
     base = dict.fromkeys(RATE_COLUMNS) | {"search_code": "S", "rate_type": "A", "lon": 0.0}
