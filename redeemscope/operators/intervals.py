@@ -16,22 +16,29 @@ from redeemscope.schemas import HOTEL_KEY
 
 DRAWS = 4_000
 SHARES = (0.025, 0.975)
-#: Counts held in memory at a time.
+#: Counts or prices held in memory at a time.
 BATCH = 2_000_000
+#: Drawing how often a price comes up takes as long as drawing so many nights.
+NIGHTS_PER_COUNT = 16
 
 
 def mean_limits(prices: np.ndarray, counts: np.ndarray, seed: int, draws: int = DRAWS) -> tuple[float, float]:
     """Limits between which the mean lies in 95% of the draws.
 
-    A draw of ``n`` nights is a draw of how often each distinct price comes up, so
-    the work depends on the number of distinct prices, not of nights."""
+    Nights are drawn one by one. If prices recur often, it is drawn how often each
+    distinct price comes up instead, so the work never depends on the number of
+    nights alone."""
     if len(prices) == 1:
         return float(prices[0]), float(prices[0])
     nights, rng = int(counts.sum()), np.random.default_rng(seed)
-    size = max(1, BATCH // len(prices))
-    means = [
-        rng.multinomial(nights, counts / nights, min(size, draws - done)) @ prices / nights for done in range(0, draws, size)
-    ]
+    singly = nights <= NIGHTS_PER_COUNT * len(prices)
+    size = max(1, BATCH // (nights if singly else len(prices)))
+    batches = [min(size, draws - done) for done in range(0, draws, size)]
+    if singly:
+        priced = np.repeat(prices, counts)
+        means = [priced[rng.integers(0, nights, (batch, nights), dtype=np.int32)].mean(axis=1) for batch in batches]
+    else:
+        means = [rng.multinomial(nights, counts / nights, batch) @ prices / nights for batch in batches]
     low, high = np.quantile(np.concatenate(means), SHARES, method="inverted_cdf")
     return float(low), float(high)
 

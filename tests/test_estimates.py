@@ -65,6 +65,16 @@ def test_a_draw_does_not_depend_on_its_batches(monkeypatch):
     assert intervals.mean_limits(prices, counts, 3) == whole
 
 
+def test_prices_that_rarely_recur_are_drawn_by_night(monkeypatch):
+    prices, counts = np.arange(80.0, 140.0), np.ones(60, dtype=int)
+    monkeypatch.setattr(intervals, "NIGHTS_PER_COUNT", 0)
+    counted = intervals.mean_limits(prices, counts, 3)
+    monkeypatch.undo()
+    rng = np.random.default_rng(3)
+    monkeypatch.setattr(np.random, "default_rng", lambda seed: SimpleNamespace(integers=rng.integers))
+    assert np.allclose(intervals.mean_limits(prices, counts, 3), counted, atol=0.5)
+
+
 def test_dense_places_start_with_narrow_cells(spark):
     rng = random.Random(5)
     rows = [("R", f"h{i}", -100 + rng.random() / 50, 40 + rng.random() / 50, float(rng.randrange(50))) for i in range(300)]
